@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from medbuy.operators import catalog as cat
 from medbuy.operators import orders as ords
-from medbuy.operators import pricing, registry, reports
+from medbuy.operators import analytics, history, pricing, quality, registry, reports
 from medbuy.plans import inputs as src
 from medbuy.sources.tables import scan_registry as _scan_registry
 from medbuy.sources.tables import table_path
@@ -294,3 +294,45 @@ def spend_by_company_group(spark: SparkSession, folder: str) -> DataFrame:
 
 def lines_without_rate(spark: SparkSession, folder: str) -> DataFrame:
     return pricing.lines_without_rate(src.orders(spark, folder))
+
+
+# Quality, history and analytics ----------------------------------------------
+
+def order_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.order_validation(src.orders(spark, folder))
+
+
+def tax_id_masking(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.tax_id_masking(src.orders(spark, folder), src.sheet(spark, folder), src.establishments(spark, folder))
+
+
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.product_price_history(cat.price_list(src.sheet(spark, folder)))
+
+
+def chained_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    return history.chained_price_index(cat.price_list(src.sheet(spark, folder)))
+
+
+def latest_product_prices(spark: SparkSession, folder: str) -> DataFrame:
+    return history.latest_product_prices(cat.price_list(src.sheet(spark, folder)))
+
+
+def heavy_hitter_products_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.heavy_hitter_products(src.orders(spark, folder))
+
+
+def unit_price_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.unit_price_quantiles(src.priced(spark, folder), src.catalog(spark, folder))
+
+
+def price_anomaly_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.price_anomaly_lines(src.priced(spark, folder))
+
+
+def price_ceiling_breach(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.price_ceiling_breach(src.priced(spark, folder), src.catalog(spark, folder))
+
+
+def monthly_demand_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.demand_trend(analytics.monthly_units(src.orders(spark, folder)))

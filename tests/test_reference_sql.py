@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from medbuy.operators import catalog, orders, pricing, registry, reports
+from medbuy.operators import analytics, catalog, history, orders, pricing, quality, registry, reports
 from medbuy.plans import queries as q
 from tests.oracle import assert_same, duck
 
@@ -40,6 +40,17 @@ CASES = {
     "orders_without_hospital": (q.orders_without_hospital, pricing.ORDERS_WITHOUT_HOSPITAL_SQL),
     "orders_without_product": (q.orders_without_product, pricing.ORDERS_WITHOUT_PRODUCT_SQL),
 }
+CASES.update({
+    "order_validation": (q.order_validation, quality.ORDER_VALIDATION_SQL),
+    "tax_id_masking": (q.tax_id_masking, quality.TAX_ID_MASKING_SQL),
+    "product_price_history": (q.product_price_history, history.PRODUCT_PRICE_HISTORY_SQL),
+    "chained_price_index": (q.chained_price_index, history.CHAINED_PRICE_INDEX_SQL),
+    "latest_product_prices": (q.latest_product_prices, history.LATEST_PRODUCT_PRICES_SQL),
+    "heavy_hitter_products_approx": (q.heavy_hitter_products_approx, analytics.HEAVY_HITTER_PRODUCTS_APPROX_SQL),
+    "price_anomaly_lines": (q.price_anomaly_lines, analytics.PRICE_ANOMALY_LINES_SQL),
+    "price_ceiling_breach": (q.price_ceiling_breach, analytics.PRICE_CEILING_BREACH_SQL),
+    "monthly_demand_trend": (q.monthly_demand_trend, analytics.MONTHLY_DEMAND_TREND_SQL),
+})
 CASES.update({name: (getattr(q, name), sql) for name, sql in reports.REFERENCE_SQL.items()})
 
 ORDERED = {"product_catalog", "first_orders"}
