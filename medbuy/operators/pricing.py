@@ -68,8 +68,12 @@ def price_lines(
     annual_rates: Mapping[int, float] = ANNUAL_ADJUSTMENT_RATES,
     strict: bool = False,
     masked: bool = True,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Price enriched lines (with `avg_price` and `regiao`) and project the output columns."""
+    """Price enriched lines (with `avg_price` and `regiao`) and project the output columns.
+
+    `keep` names further input columns to carry through.
+    """
     price = unit_price(F.col("avg_price"), F.col("regiao"), F.col("order_date"),
                        regional_rates, annual_rates, strict)
     priced = enriched.withColumn("unit_price", price).withColumn(
@@ -77,7 +81,7 @@ def price_lines(
     )
     if masked:
         priced = priced.withColumn("cnpj", mask_tax_id(F.col("cnpj")))
-    return priced.select(*PRICED_COLUMNS)
+    return priced.select(*PRICED_COLUMNS, *keep)
 
 
 def priced_orders(

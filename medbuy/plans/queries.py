@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from medbuy.operators import catalog as cat
 from medbuy.operators import orders as ords
 from medbuy.operators import analytics, history, pricing, quality, registry, reports
+from medbuy.operators import sampling
+from medbuy.plans import batch
 from medbuy.plans import inputs as src
+from medbuy.storage import work_dir
 from medbuy.sources.tables import scan_registry as _scan_registry
 from medbuy.sources.tables import table_path
 
@@ -336,3 +339,18 @@ def price_ceiling_breach(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_demand_trend(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.demand_trend(analytics.monthly_units(src.orders(spark, folder)))
+
+
+# Batch job and synthetic facts -------------------------------------------------
+
+def procurement_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the batch job into a new folder under the checkpoint folder; rows written per table."""
+    return batch.procurement_run(spark, folder, work_dir(spark, "procurement-run"))
+
+
+def draw_hospital_keys(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+    return sampling.draw_hospital_keys(src.orders(spark, folder), src.hospitals(spark, folder), seed)
+
+
+def synthesize_orders(spark: SparkSession, folder: str, n: int = 1_000_000, seed: int = 0) -> DataFrame:
+    return sampling.synthesize_orders(spark, src.hospitals(spark, folder), src.catalog(spark, folder), n=n, seed=seed)

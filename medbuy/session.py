@@ -7,7 +7,11 @@ from pyspark.sql import SparkSession
 # Adaptive execution re-plans joins from runtime sizes, coalesces small
 # shuffle partitions and splits skewed ones (one hospital buys about a tenth
 # of all lines). Timestamps are read as wall-clock values without zone.
+# Streaming state (every seen `seq` of the feed) lives in RocksDB on local
+# disk with checkpointed changelogs, not in executor heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
