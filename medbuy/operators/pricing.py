@@ -167,3 +167,95 @@ WHERE NOT EXISTS (SELECT 1 FROM hospital_tuples h WHERE h.cnpj = l.cnpj)"""
 ORDERS_WITHOUT_PRODUCT_SQL = f"""WITH {_q.CATALOG_CTE}, {_q.LINES_CTE}
 SELECT seq, ean, status FROM lines l
 WHERE NOT EXISTS (SELECT 1 FROM catalog c WHERE c.ean IS NOT DISTINCT FROM l.ean)"""
+
+
+def priced_one_per_line(
+    lines: DataFrame,
+    numbers: DataFrame,
+    current: DataFrame,
+    municipalities: DataFrame,
+    barcodes: DataFrame,
+    regional_rates: Mapping[str, float] = REGIONAL_TAX_RATES,
+    annual_rates: Mapping[int, float] = ANNUAL_ADJUSTMENT_RATES,
+) -> DataFrame:
+    """Price every distinct line exactly once, with cleaned keys.
+
+    `numbers` holds (seq, final_order_no); `current` is one registry record per
+    tax id; `barcodes` is one catalog row per barcode. Every dimension is
+    unique on its join key, so no join can multiply a line and spend sums
+    are not inflated. Keeps helper columns `matched_hospital` and
+    `matched_product` for the unpriced-line report.
+    """
+    from medbuy.functions import canonical_status, strip_spaces, tax_id_digits
+
+    keyed = lines.select(
+        "seq",
+        tax_id_digits(F.col("cnpj")).alias("cnpj"),
+        strip_spaces(F.col("ean")).alias("ean"),
+        canonical_status(F.col("status")).alias("canonical_status"),
+        "quantity", "order_date", "strategy",
+    ).join(numbers.select("seq", F.col("final_order_no").alias("order_no")), "seq")
+    hosp = current.where(F.col("cnae_2_primaria").startswith("86")).select(
+        F.col("cnpj").alias("h_cnpj"), F.col("id_municipio").alias("h_mun")
+    )
+    geo = municipalities.select(F.col("id_municipio").alias("g_mun"), F.col("nome_regiao").alias("regiao"))
+    hosp = hosp.join(geo, hosp.h_mun == geo.g_mun, "left").select("h_cnpj", "regiao")
+    prod = barcodes.select(F.col("ean").alias("p_ean"), "avg_price")
+    out = keyed.join(hosp, keyed.cnpj == hosp.h_cnpj, "left").join(prod, keyed.ean == prod.p_ean, "left")
+    price = unit_price(F.col("avg_price"), F.col("regiao"), F.col("order_date"), regional_rates, annual_rates)
+    total = F.when(F.col("canonical_status") == F.lit(CANCELLED), F.lit(0.0)).otherwise(F.col("quantity") * price)
+    return out.select(
+        "seq", "order_no", "cnpj", "ean", "canonical_status", "quantity", "order_date", "strategy", "regiao",
+        price.alias("unit_price"), total.alias("total_price"),
+        F.col("h_cnpj").isNotNull().alias("matched_hospital"), F.col("p_ean").isNotNull().alias("matched_product"),
+    )
+
+
+ONE_PER_LINE_COLUMNS = [
+    "seq", "order_no", "cnpj", "ean", "canonical_status", "quantity", "order_date", "strategy", "regiao",
+    "unit_price", "total_price",
+]
+
+
+def unpriced_line_counts(
+    priced: DataFrame, annual_rates: Mapping[int, float] = ANNUAL_ADJUSTMENT_RATES
+) -> DataFrame:
+    """Lines without a unit price, counted by the first reason that explains it."""
+    year = F.year("order_date")
+    reason = (
+        F.when(~F.col("matched_product"), F.lit("no_catalog_product"))
+        .when(F.col("order_date").isNull() | ~year.isin([int(y) for y in annual_rates]), F.lit("no_adjustment_rate"))
+        .otherwise(F.lit("no_mean_price"))
+    )
+    return priced.where(F.col("unit_price").isNull()).groupBy(reason.alias("reason")).agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+
+# All columns of the one-price-per-line table except the collision-free order
+# number, which is sequential by nature and checked against a replay instead.
+PRICED_ONE_PER_LINE_EXCEPT_NUMBER_SQL = f"""WITH {_q.CATALOG_CTE}, {_q.LINES_CTE},
+cur AS (
+  SELECT *, row_number() OVER (PARTITION BY cnpj ORDER BY ano DESC, razao_social NULLS FIRST,
+    cnae_2_primaria NULLS FIRST, id_municipio NULLS FIRST, cep NULLS FIRST, numero NULLS FIRST,
+    logradouro NULLS FIRST, bairro NULLS FIRST) AS rn
+  FROM (SELECT DISTINCT * FROM establishments)
+), hosp AS (
+  SELECT c.cnpj, m.nome_regiao AS regiao FROM cur c LEFT JOIN municipalities m ON c.id_municipio = m.id_municipio
+  WHERE c.rn = 1 AND starts_with(c.cnae_2_primaria, '86')
+), bc AS (
+  SELECT *, row_number() OVER (PARTITION BY b ORDER BY sheet_date DESC, src_file DESC, src_row DESC) AS rn
+  FROM (SELECT *, {_q.strip('ean')} AS b FROM catalog) WHERE regexp_full_match(b, '[0-9]{{13}}')
+), k AS (
+  SELECT seq, regexp_replace(cnpj, '[^0-9]', '', 'g') AS cnpj, {_q.strip('ean')} AS ean,
+    CASE lower(nfc_normalize({_q.strip('status')})) WHEN 'aceito' THEN 'Aceito'
+      WHEN 'pendente de aceite' THEN 'Pendente de Aceite' WHEN 'em aprovação' THEN 'Em Aprovação'
+      WHEN 'cancelado' THEN 'Cancelado' END AS canonical_status,
+    quantity, order_date, strategy FROM lines
+), p AS (
+  SELECT k.*, h.regiao,
+    bc.avg_price * (1 + {_q.regional_rate('h.regiao')}) * (1 + {_q.annual_rate('k.order_date')}) AS unit_price
+  FROM k LEFT JOIN hosp h ON k.cnpj = h.cnpj LEFT JOIN bc ON k.ean = bc.b AND bc.rn = 1
+)
+SELECT seq, cnpj, ean, canonical_status, quantity, order_date, strategy, regiao, unit_price,
+  CASE WHEN canonical_status = 'Cancelado' THEN 0.0 ELSE quantity * unit_price END AS total_price
+FROM p"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from medbuy.operators import catalog as cat
 from medbuy.operators import orders as ords
 from medbuy.operators import analytics, history, pricing, quality, registry, reports
-from medbuy.operators import sampling
+from medbuy.operators import graph, numbering, sampling
 from medbuy.plans import batch
 from medbuy.plans import inputs as src
 from medbuy.storage import work_dir
@@ -354,3 +354,27 @@ def draw_hospital_keys(spark: SparkSession, folder: str, seed: int = 0) -> DataF
 
 def synthesize_orders(spark: SparkSession, folder: str, n: int = 1_000_000, seed: int = 0) -> DataFrame:
     return sampling.synthesize_orders(spark, src.hospitals(spark, folder), src.catalog(spark, folder), n=n, seed=seed)
+
+
+def unique_order_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    return numbering.unique_order_numbers(spark, src.orders(spark, folder))
+
+
+def priced_orders_one_per_line(spark: SparkSession, folder: str) -> DataFrame:
+    return pricing_one_per_line(spark, folder).select(*pricing.ONE_PER_LINE_COLUMNS)
+
+
+def pricing_one_per_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Priced lines with the match flags used to explain unpriced lines."""
+    orders = src.orders(spark, folder)
+    return pricing.priced_one_per_line(
+        ords.distinct_lines(orders),
+        numbering.unique_order_numbers(spark, orders),
+        registry.current_establishments(src.establishments(spark, folder)),
+        src.municipalities(spark, folder),
+        cat.catalog_by_barcode(src.sheet(spark, folder)),
+    )
+
+
+def product_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.product_identity_clusters(src.sheet(spark, folder))
