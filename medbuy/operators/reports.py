@@ -571,7 +571,14 @@ SELECT date_trunc('hour', received_at) AS hour, count(*) AS lines,
   count(*) FILTER (WHERE (received_at::DATE - order_date) > 2) AS late_lines
 FROM lines GROUP BY 1"""
 
+STATUS_NORMALIZATION_SQL = f"""WITH lines AS (SELECT DISTINCT * FROM purchase_orders),
+s AS (SELECT status, lower(nfc_normalize({_q.strip('status')})) AS f, count(*) AS lines FROM lines GROUP BY status)
+SELECT status, CASE f WHEN 'aceito' THEN 'Aceito' WHEN 'pendente de aceite' THEN 'Pendente de Aceite'
+  WHEN 'em aprovação' THEN 'Em Aprovação' WHEN 'cancelado' THEN 'Cancelado' END AS canonical_status, lines
+FROM s"""
+
 REFERENCE_SQL = {
+    "status_normalization": STATUS_NORMALIZATION_SQL,
     "spend_by_region_month": SPEND_BY_REGION_MONTH_SQL,
     "spend_by_hospital": SPEND_BY_HOSPITAL_SQL,
     "spend_by_product": SPEND_BY_PRODUCT_SQL,

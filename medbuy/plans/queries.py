@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from medbuy.operators import catalog as cat
 from medbuy.operators import orders as ords
 from medbuy.operators import analytics, history, pricing, quality, registry, reports
-from medbuy.operators import graph, numbering, sampling
+from medbuy.operators import graph, models, numbering, sampling
 from medbuy.plans import batch
 from medbuy.plans import inputs as src
 from medbuy.storage import work_dir
@@ -318,7 +318,13 @@ def chained_price_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_product_prices(spark: SparkSession, folder: str) -> DataFrame:
-    return history.latest_product_prices(cat.price_list(src.sheet(spark, folder)))
+    """The current price table, built by one upsert of every release into a new table."""
+    from medbuy.streaming import releases
+
+    base = work_dir(spark, "latest-prices")
+    prices = cat.price_list(src.sheet(spark, folder))
+    releases.merge_release(spark, prices, f"{base}/current", f"{base}/listings")
+    return releases.read_current(spark, f"{base}/current")
 
 
 def heavy_hitter_products_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,10 +367,15 @@ def unique_order_numbers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def priced_orders_one_per_line(spark: SparkSession, folder: str) -> DataFrame:
-    return pricing_one_per_line(spark, folder).select(*pricing.ONE_PER_LINE_COLUMNS)
+    return priced_lines_with_match_flags(spark, folder).select(*pricing.ONE_PER_LINE_COLUMNS)
+
 
+def unpriced_lines_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the one-price-per-line table without a unit price, counted by reason."""
+    return pricing.unpriced_line_counts(priced_lines_with_match_flags(spark, folder))
 
-def pricing_one_per_line(spark: SparkSession, folder: str) -> DataFrame:
+
+def priced_lines_with_match_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Priced lines with the match flags used to explain unpriced lines."""
     orders = src.orders(spark, folder)
     return pricing.priced_one_per_line(
@@ -378,3 +389,29 @@ def pricing_one_per_line(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return graph.product_identity_clusters(src.sheet(spark, folder))
+
+
+# Models --------------------------------------------------------------------------
+
+def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """2024 lines scored with a cancellation probability; the model is saved under the checkpoint folder."""
+    scores, _report = models.cancellation_risk(src.orders(spark, folder), work_dir(spark, "cancellation-model"))
+    return scores
+
+
+def cancellation_risk_report(spark: SparkSession, folder: str) -> DataFrame:
+    """ROC AUC on 2024 lines of the model and of the buyer-history baseline."""
+    return models.cancellation_risk(src.orders(spark, folder))[1]
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.demand_forecast(analytics.monthly_units(src.orders(spark, folder)))[0]
+
+
+def demand_forecast_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out Oct-Dec 2024 mean absolute errors of the model and the naive forecast."""
+    return models.demand_forecast(analytics.monthly_units(src.orders(spark, folder)))[1]
+
+
+def hospital_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return models.hospital_segments(src.orders(spark, folder))

@@ -58,4 +58,9 @@ def merge_releases(spark: SparkSession, prices: DataFrame, table_path: str, list
     dates = sorted(r[0] for r in prices.select("sheet_date").distinct().collect() if r[0] is not None)
     for d in dates:
         merge_release(spark, prices.where(F.col("sheet_date") == F.lit(d)), table_path, listings_path, buckets)
+    return read_current(spark, table_path)
+
+
+def read_current(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current price table: one row per product code with its listing count."""
     return read_table(spark, table_path).select("ggrem_code", *LATEST_COLUMNS, "listings")
