@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from medbuy.operators import catalog as cat
 from medbuy.operators import orders as ords
 from medbuy.operators import analytics, history, pricing, quality, registry, reports
-from medbuy.operators import graph, models, numbering, sampling
+from medbuy.operators import graph, models, numbering, profile, sampling
 from medbuy.plans import batch
 from medbuy.plans import inputs as src
 from medbuy.storage import work_dir
@@ -415,3 +415,9 @@ def demand_forecast_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def hospital_segments(spark: SparkSession, folder: str) -> DataFrame:
     return models.hospital_segments(src.orders(spark, folder))
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, row count and non-null count of every stored column of the four input tables."""
+    names = ["purchase_orders", "price_sheet", "establishments", "municipalities"]
+    return profile.profile_tables({n: spark.read.parquet(table_path(folder, n)) for n in names})

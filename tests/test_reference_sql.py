@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from medbuy.operators import profile
 from medbuy.operators import analytics, catalog, history, orders, pricing, quality, registry, reports
 from medbuy.plans import queries as q
 from tests.oracle import assert_same, duck
@@ -42,6 +43,8 @@ CASES = {
 }
 CASES.update({
     "order_validation": (q.order_validation, quality.ORDER_VALIDATION_SQL),
+    "column_profile": (q.column_profile, profile.COLUMN_PROFILE_SQL),
+    "status_normalization": (q.status_normalization, reports.STATUS_NORMALIZATION_SQL),
     "tax_id_masking": (q.tax_id_masking, quality.TAX_ID_MASKING_SQL),
     "product_price_history": (q.product_price_history, history.PRODUCT_PRICE_HISTORY_SQL),
     "chained_price_index": (q.chained_price_index, history.CHAINED_PRICE_INDEX_SQL),
