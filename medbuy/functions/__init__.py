@@ -5,7 +5,7 @@ every expression stays inside whole-stage code generation and no row is
 handed to a Python worker.
 """
 
-from medbuy.functions.prices import clean_price, is_bad_price, row_mean
+from medbuy.functions.prices import clean_price, is_bad_price, parse_unstarred, row_mean, unstarred_text
 from medbuy.functions.rates import annual_rate, regional_rate
 from medbuy.functions.tax_ids import (
     company_root,
@@ -33,9 +33,11 @@ __all__ = [
     "is_bad_price",
     "is_cancelled_loose",
     "mask_tax_id",
+    "parse_unstarred",
     "regional_rate",
     "row_mean",
     "strip_spaces",
     "strip_tax_id_punctuation",
     "tax_id_digits",
+    "unstarred_text",
 ]

@@ -16,6 +16,8 @@ from medbuy.functions import (
     clean_price,
     is_bad_price,
     row_mean,
+    parse_unstarred,
+    unstarred_text,
     strip_tax_id_punctuation,
 )
 from medbuy.schemas import CONSUMER_PRICE_COLUMNS, PRICE_COLUMNS
@@ -37,19 +39,27 @@ def price_list(sheet: DataFrame, strict: bool = False) -> DataFrame:
     reads the 15 price columns as doubles and adds `avg_price`, their row
     mean. With `strict`, an unreadable price cell fails the job; otherwise it
     reads as null.
+
+    The cleaning runs as three stacked projections (unstarred text, parsed
+    value, row mean), so each cell is unstarred and parsed once and the
+    generated code stays small.
     """
-    prices = {c: clean_price(F.col(c), strict=strict, name=c) for c in PRICE_COLUMNS}
+    base = sheet.columns
+    texts = sheet.select(*base, *[unstarred_text(F.col(c)).alias(f"_t_{c}") for c in PRICE_COLUMNS])
+    parsed = texts.select(*base, *[
+        parse_unstarred(F.col(f"_t_{c}"), F.col(c), strict, c).alias(f"_p_{c}") for c in PRICE_COLUMNS
+    ])
     cols = [F.col(c) for c in _TEXT_BEFORE_PRICES if c != "therapeutic_class"]
-    return sheet.select(
+    return parsed.select(
         *cols[:11],
         class_name(F.col("therapeutic_class")).alias("therapeutic_class"),
         *cols[11:],
         strip_tax_id_punctuation(F.col("cnpj")).alias("cnpj_digits"),
         class_id(F.col("therapeutic_class")).alias("therapeutic_class_id"),
         "pf_untaxed", "pmc_untaxed", "pmc_0",
-        *[prices[c].alias(c) for c in PRICE_COLUMNS],
+        *[F.col(f"_p_{c}").alias(c) for c in PRICE_COLUMNS],
         *_FLAGS,
-        row_mean([prices[c] for c in PRICE_COLUMNS]).alias("avg_price"),
+        row_mean([F.col(f"_p_{c}") for c in PRICE_COLUMNS]).alias("avg_price"),
     )
 
 

@@ -3,9 +3,11 @@
 Plan shape: the feed is shuffled once on `order_no` to drop redelivered
 copies and number repeats, then joined to the hospital registry on the buyer
 tax id and to the catalog on the barcode. Both joins are null-safe left
-joins; adaptive execution broadcasts a side whose runtime size is small and
-splits the hot hospital's partition when the join is shuffled. Prices are
-pure column arithmetic, so the whole tail runs in generated code.
+joins. Each dimension is broadcast when a bounded row-count probe shows it
+is small, so the feed is not shuffled again; a larger dimension gets a
+shuffled sort-merge join in which adaptive execution splits the partition of
+the hot hospital. Prices are pure column arithmetic, so the whole tail runs
+in generated code.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medbuy.functions import annual_rate, mask_tax_id, regional_rate
-from medbuy.operators.joins import left_join_null_safe
+from medbuy.operators.joins import broadcast_if_few_rows, left_join_null_safe
 from medbuy.operators.orders import distinct_lines, distinct_lines_by_order_no, renumber_repeats
 from medbuy.schemas import ANNUAL_ADJUSTMENT_RATES, CANCELLED, ORDER_COLUMNS, REGIONAL_TAX_RATES
 from medbuy.operators import _sql as _q
@@ -32,7 +34,7 @@ def attach_hospital(lines: DataFrame, hospitals: DataFrame) -> DataFrame:
     id; a hospital with k registry tuples gives k rows, so sums over the
     result count those extra rows; a line without a match keeps one row.
     """
-    h = hospitals.select(F.col("cnpj").alias("h_cnpj"), *HOSPITAL_FIELDS)
+    h = broadcast_if_few_rows(hospitals.select(F.col("cnpj").alias("h_cnpj"), *HOSPITAL_FIELDS))
     return left_join_null_safe(lines, h, "cnpj", "h_cnpj")
 
 
@@ -42,7 +44,7 @@ def attach_price(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     A null barcode matches a null barcode; a line without a product keeps one
     row with a null price.
     """
-    p = catalog.select(F.col("ean").alias("p_ean"), "avg_price")
+    p = broadcast_if_few_rows(catalog.select(F.col("ean").alias("p_ean"), "avg_price"))
     return left_join_null_safe(lines, p, "ean", "p_ean")
 
 
