@@ -5,7 +5,15 @@ every expression stays inside whole-stage code generation and no row is
 handed to a Python worker.
 """
 
-from medbuy.functions.prices import clean_price, is_bad_price, parse_unstarred, row_mean, unstarred_text
+from medbuy.functions.prices import (
+    array_mean,
+    clean_price,
+    is_bad_price,
+    parse_price_cells,
+    parse_unstarred,
+    row_mean,
+    unstarred_text,
+)
 from medbuy.functions.rates import annual_rate, regional_rate
 from medbuy.functions.tax_ids import (
     company_root,
@@ -28,11 +36,13 @@ __all__ = [
     "canonical_status",
     "class_id",
     "class_name",
+    "array_mean",
     "clean_price",
     "company_root",
     "is_bad_price",
     "is_cancelled_loose",
     "mask_tax_id",
+    "parse_price_cells",
     "parse_unstarred",
     "regional_rate",
     "row_mean",

@@ -73,3 +73,33 @@ def row_mean(cols: Sequence[Column]) -> Column:
         total = term if total is None else total + term
         count = seen if count is None else count + seen
     return F.when(count > 0, total / count)
+
+
+def parse_price_cells(names: Sequence[str], strict: bool = False) -> Column:
+    """The named price cells of a row read as one array of doubles, in order.
+
+    Each cell is read as `clean_price` reads it. All cells are parsed by one
+    `transform` over a single array, so a wide projection carries one
+    expression instead of one alias per cell; nested per-cell aliases make
+    Spark's constraint inference grow exponentially in plans that join the
+    priced orders with themselves.
+    """
+    cells = F.array(*[F.struct(F.lit(n).alias("name"), F.col(n).alias("raw")) for n in names])
+
+    def parse(cell: Column) -> Column:
+        text = _unstarred(cell["raw"])
+        value = F.when(text.rlike(_PLAIN_DECIMAL), text.cast("double"))
+        if strict:
+            bad = cell["raw"].isNotNull() & ~text.rlike(_PLAIN_DECIMAL)
+            message = F.concat(F.lit("unreadable "), cell["name"], F.lit(" cell: '"), cell["raw"], F.lit("'"))
+            value = F.when(bad, F.raise_error(message).cast("double")).otherwise(value)
+        return value
+
+    return F.transform(cells, parse)
+
+
+def array_mean(values: Column) -> Column:
+    """Mean of the non-null doubles of an array, added left to right; null when none."""
+    present = F.filter(values, lambda x: x.isNotNull())
+    total = F.aggregate(present, F.lit(0.0), lambda acc, x: acc + x)
+    return F.when(F.size(present) > 0, total / F.size(present))

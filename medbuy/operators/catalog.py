@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medbuy.functions import (
+    array_mean,
     barcode,
     class_id,
     class_name,
     clean_price,
     is_bad_price,
-    row_mean,
-    parse_unstarred,
-    unstarred_text,
+    parse_price_cells,
     strip_tax_id_punctuation,
 )
 from medbuy.schemas import CONSUMER_PRICE_COLUMNS, PRICE_COLUMNS
@@ -40,15 +39,12 @@ def price_list(sheet: DataFrame, strict: bool = False) -> DataFrame:
     mean. With `strict`, an unreadable price cell fails the job; otherwise it
     reads as null.
 
-    The cleaning runs as three stacked projections (unstarred text, parsed
-    value, row mean), so each cell is unstarred and parsed once and the
-    generated code stays small.
+    All price cells of a row are parsed by one array expression and the
+    mean is folded over that array, so each cell is unstarred and parsed
+    once, generated code stays small, and plans that use the list several
+    times (self-joins of priced orders) stay quick to optimize.
     """
-    base = sheet.columns
-    texts = sheet.select(*base, *[unstarred_text(F.col(c)).alias(f"_t_{c}") for c in PRICE_COLUMNS])
-    parsed = texts.select(*base, *[
-        parse_unstarred(F.col(f"_t_{c}"), F.col(c), strict, c).alias(f"_p_{c}") for c in PRICE_COLUMNS
-    ])
+    parsed = sheet.select(*sheet.columns, parse_price_cells(PRICE_COLUMNS, strict).alias("_prices"))
     cols = [F.col(c) for c in _TEXT_BEFORE_PRICES if c != "therapeutic_class"]
     return parsed.select(
         *cols[:11],
@@ -57,9 +53,9 @@ def price_list(sheet: DataFrame, strict: bool = False) -> DataFrame:
         strip_tax_id_punctuation(F.col("cnpj")).alias("cnpj_digits"),
         class_id(F.col("therapeutic_class")).alias("therapeutic_class_id"),
         "pf_untaxed", "pmc_untaxed", "pmc_0",
-        *[F.col(f"_p_{c}").alias(c) for c in PRICE_COLUMNS],
+        *[F.col("_prices")[i].alias(c) for i, c in enumerate(PRICE_COLUMNS)],
         *_FLAGS,
-        row_mean([F.col(f"_p_{c}") for c in PRICE_COLUMNS]).alias("avg_price"),
+        array_mean(F.col("_prices")).alias("avg_price"),
     )
 
 
