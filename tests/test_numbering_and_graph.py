@@ -107,3 +107,13 @@ def test_priced_one_per_line(spark, small_dir, odd_dir, which):
     assert_same(df.drop("order_no"), duck(folder), PRICED_ONE_PER_LINE_EXCEPT_NUMBER_SQL)
     numbers = {r.seq: r.final_order_no for r in q.unique_order_numbers(spark, folder).collect()}
     assert {r.seq: r.order_no for r in df.select("seq", "order_no").collect()} == numbers
+
+
+def test_components_of_long_chains_and_stars(spark):
+    from medbuy.operators.graph import connected_components
+
+    chain = [(i, i + 1) for i in range(100, 400)]
+    star = [(1000, i) for i in range(1001, 1200)]
+    odd = [(7, 7), (None, 5), (9, 8), (8, 9)]
+    got = dict(connected_components(spark.createDataFrame(chain + star + odd, "x long, y long")).collect())
+    assert got == {i: 100 for i in range(101, 401)} | {i: 1000 for i in range(1001, 1200)} | {9: 8}
