@@ -131,3 +131,14 @@ def _gradients(net: ByteNetwork, data: np.ndarray, offsets: np.ndarray, labels:
 def score_quality(docs: DataFrame, network: ByteNetwork, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc_id, score) for every row of `docs`, repeated rows included."""
     return map_texts(docs, id_column, text_column, "doc_id long, score double", lambda ids, texts: [ids, network.score(texts)])
+
+
+def good_documents(docs: DataFrame, network: ByteNetwork, least: float, text_column: str = "text") -> DataFrame:
+    """The rows of `docs` whose text scores at least `least`, with all their columns."""
+    at = docs.columns.index(text_column)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(network.score(batch.column(at)) >= least))
+
+    return docs.mapInArrow(choose, docs.schema)

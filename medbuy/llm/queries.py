@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medbuy.llm import byte_bpe, language, quality, token_files, toxicity
+from medbuy.llm import byte_bpe, decontamination, language, main_text, near_duplicates, page_examples, quality, repeats, token_files, toxicity
 from medbuy.llm.digest_index import DigestIndex
 from medbuy.llm.texts import labelled_sample, shared_folder
 
@@ -56,6 +56,27 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return DigestIndex(spark, shared_folder(spark, "digest-index")).add(read(spark, folder, "documents"))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the smallest id among the documents that are at least 85 % similar, directly or by way of others."""
+    return near_duplicates.near_duplicates(read(spark, folder, "documents"), 85).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Each benchmark item that a document contains for four fifths or more."""
+    return decontamination.contained_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without its surroundings."""
+    model = main_text.train(page_examples.labelled_pages())
+    return main_text.extract_main_text(read(spark, folder, "pages").select("page_id", "url", "html"), model).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in passages that appeared earlier, and a digest of the others."""
+    return repeats.without_repeats(read(spark, folder, "documents")).select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
 def document_language(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of each document."""
     docs = read(spark, folder, "documents")
