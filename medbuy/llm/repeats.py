@@ -3,9 +3,9 @@
 A window is 20 consecutive words. A word goes if any window over it also starts earlier: in a
 document with a smaller id, or earlier in the same one. Windows are judged on the input.
 
-1. Anchors: every document is cut into blocks of 10 words, and the blocks are indexed by hash. A
-   repeated window always holds one whole block of its earlier place. Every run of 10 words of every
-   document is looked up in the index; runs that equal a block elsewhere are hits.
+1. Anchors: every document is cut into blocks of 10 words, and the blocks are indexed by hash. Every
+   run of 10 words of every document is looked up in the index; blocks that a run elsewhere equals
+   are hits. A window always holds one whole block, and where the window is repeated, so is the block.
 2. Extension: only windows over a hit can be repeated. These are compared on all their 20 words, and
    the place where each sequence starts first is found. Neighbouring repeated windows join to the
    longest exact repeats.
@@ -86,12 +86,11 @@ def _places(key: np.ndarray, place: np.ndarray) -> pa.Table:
 
 
 def _anchored(rows: pa.Table) -> pa.Table:
-    """Places of the runs that equal an indexed block somewhere else."""
+    """Places of the indexed blocks that equal a run somewhere else."""
     _, key, place, hashes = _unpack(rows)
-    _, code, often = np.unique(hashes, return_inverse=True, return_counts=True)
-    indexed = np.zeros(len(often), bool)
-    indexed[code[place % BLOCK == 0]] = True
-    hit = (indexed & (often > 1))[code]
+    probes, indexed = np.sort(hashes), np.flatnonzero(place % BLOCK == 0)
+    blocks = hashes[indexed]
+    hit = indexed[np.searchsorted(probes, blocks, "right") - np.searchsorted(probes, blocks) > 1]
     return _places(key[hit], place[hit])
 
 
@@ -122,11 +121,11 @@ def repeated_windows(texts: DataFrame, buckets: int) -> DataFrame:
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, keys = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            keys = batch.column(1).to_numpy()
             for words in column_words(batch.column(2)):
                 starts = run_starts(words.bounds, BLOCK)
                 if len(starts):
-                    yield _pack(words, ids, keys, starts, BLOCK, buckets, np.uint8)
+                    yield _pack(words, np.zeros_like(keys), keys, starts, BLOCK, buckets, np.uint8)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,9 +148,9 @@ def repeated_windows(texts: DataFrame, buckets: int) -> DataFrame:
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", buckets: int | None = None) -> DataFrame:
     """(doc_id, n_words, n_removed, text) of every row; `text` has the kept words, joined by one space.
 
-    `buckets` is the number of groups that hashes are dealt into, by default four per shuffle partition.
+    `buckets` is the number of groups that hashes are dealt into, by default one per shuffle partition.
     """
-    buckets = buckets or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(LAST)).alias("doc_id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text")) \
         .select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
 
