@@ -29,6 +29,9 @@ from medbuy.llm.words import Words, column_words, run_hashes, run_starts
 WINDOW, BLOCK = 20, 10
 LAST = 2**63 - 1
 PACKED = "bucket int, ids array<long>, keys array<long>, bases array<int>, counts array<int>, places binary, low binary, high binary"
+FOUND = "part long, keys array<long>, counts array<int>, places array<int>"
+_LONGS, _INTS = pa.list_(pa.int64()), pa.list_(pa.int32())
+PACKED_SCHEMA = pa.schema(list(zip([c.split()[0] for c in PACKED.split(", ")], [pa.int32(), _LONGS, _LONGS, _INTS, _INTS, pa.binary(), pa.binary(), pa.binary()], strict=True)))
 
 
 def _pack(words: Words, ids: np.ndarray, keys: np.ndarray, starts: np.ndarray, length: int, buckets: int, high_type: type) -> pa.RecordBatch:
@@ -53,7 +56,7 @@ def _pack(words: Words, ids: np.ndarray, keys: np.ndarray, starts: np.ndarray, l
     columns = [pa.array(present, pa.int32()), listed(ids[owner], pa.int64()), listed(keys[owner], pa.int64()), listed(base[run], pa.int32()),
                listed(np.diff(np.append(run, len(bucket))), pa.int32()), _binary(place.astype(np.uint16), edges), _binary(hashes.astype(np.uint16), edges),
                _binary(high.astype(np.uint8) if high_type is np.uint8 else high.view(np.uint8).reshape(-1, 8)[:, :6], edges)]
-    return pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in PACKED.split(", ")])
+    return pa.RecordBatch.from_arrays(columns, schema=PACKED_SCHEMA)
 
 
 def _binary(values: np.ndarray, edges: np.ndarray) -> pa.Array:
@@ -76,98 +79,111 @@ def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return np.repeat(flat("ids"), counts), np.repeat(flat("keys"), counts), place, whole.view(np.uint64).ravel()
 
 
-def _places(key: np.ndarray, place: np.ndarray) -> pa.Table:
-    """One row per text with its places."""
-    order = np.argsort(key, kind="stable")
-    key, place = key[order], place[order]
-    first = np.flatnonzero(key[1:] != key[:-1]) + 1 if len(key) else np.zeros(0, int)
-    edges = np.concatenate(([0], first, [len(key)])) if len(key) else np.zeros(1, int)
-    return pa.table({"key": pa.array(key[edges[:-1]], pa.int64()), "places": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(place, pa.int32()))})
+def _places(key: np.ndarray, place: np.ndarray, parts: int) -> pa.Table:
+    """Places by text; one row for each part of the texts."""
+    part = key % parts
+    order = np.lexsort((key, part))
+    part, key, place = part[order], key[order], place[order]
+    text = np.flatnonzero(np.diff(key, prepend=key[:1] - 1) != 0)
+    present = np.unique(part)
+    listed = lambda v, at, kind: pa.ListArray.from_arrays(pa.array(np.append(np.searchsorted(at, present), len(v)), pa.int32()), pa.array(v, kind))
+    return pa.table({"part": pa.array(present, pa.int64()), "keys": listed(key[text], part[text], pa.int64()),
+                     "counts": listed(np.diff(np.append(text, len(key))), part[text], pa.int32()), "places": listed(place, part, pa.int32())})
 
 
-def _anchored(rows: pa.Table) -> pa.Table:
+def _places_by_row(keys: np.ndarray, found: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The places found in the text of each key: row r has places[edges[r]:edges[r + 1]]."""
+    flat = lambda name: np.concatenate([np.zeros(0, np.int64), *(c.flatten().to_numpy() for c in found[name].chunks if len(c))])
+    owner = np.repeat(flat("keys"), flat("counts"))
+    order = np.argsort(owner, kind="stable")
+    owner, places = owner[order], flat("places")[order]
+    low = np.searchsorted(owner, keys)
+    counts = np.searchsorted(owner, keys, "right") - low
+    edges = np.concatenate(([0], np.cumsum(counts)))
+    return edges, places[np.repeat(low - edges[:-1], counts) + np.arange(edges[-1])]
+
+
+def _anchored(rows: pa.Table, parts: int) -> pa.Table:
     """Places of the indexed blocks that equal a run somewhere else."""
     _, key, place, hashes = _unpack(rows)
     probes, indexed = np.sort(hashes), np.flatnonzero(place % BLOCK == 0)
     blocks = hashes[indexed]
     hit = indexed[np.searchsorted(probes, blocks, "right") - np.searchsorted(probes, blocks) > 1]
-    return _places(key[hit], place[hit])
+    return _places(key[hit], place[hit], parts)
 
 
-def _later(rows: pa.Table) -> pa.Table:
+def _later(rows: pa.Table, parts: int) -> pa.Table:
     """Places of the windows whose words start earlier elsewhere."""
     ids, key, place, hashes = _unpack(rows)
     order = np.lexsort((place, ids, hashes))
     ids, key, place, hashes = ids[order], key[order], place[order], hashes[order]
     first = np.maximum.accumulate(np.where(np.append(True, hashes[1:] != hashes[:-1]), np.arange(len(hashes)), 0)) if len(hashes) else np.zeros(0, int)
     later = (ids != ids[first]) | (place != place[first])
-    return _places(key[later], place[later])
+    return _places(key[later], place[later], parts)
 
 
-def _covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:
-    """Which of n words lie in a run of the given length from any start."""
-    change = np.zeros(n + 1, np.int64)
-    np.add.at(change, starts, 1)
-    np.subtract.at(change, np.minimum(starts + length, n), 1)
+def _covered(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
+    """Which of n words lie between any start and its end."""
+    change = np.bincount(starts, minlength=n + 1)[: n + 1] - np.bincount(np.minimum(ends, n), minlength=n + 1)
     return np.cumsum(change[:-1]) > 0
 
 
-def _per_text(found: DataFrame) -> DataFrame:
-    return found.groupBy("key").agg(F.flatten(F.collect_list("places")).alias("places")).withColumnRenamed("key", "found_in")
-
-
-def repeated_windows(texts: DataFrame, buckets: int) -> DataFrame:
-    """(key, places) of the windows of `texts` (doc_id, key, text) that also start earlier."""
+def repeated_windows(texts: DataFrame, buckets: int, parts: int) -> DataFrame:
+    """The windows of `texts` (doc_id, key, part, text) that also start earlier, as rows of `FOUND`."""
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column(1).to_numpy()
-            for words in column_words(batch.column(2)):
+            keys = batch.column(0).to_numpy()
+            for words in column_words(batch.column(1)):
                 starts = run_starts(words.bounds, BLOCK)
                 if len(starts):
                     yield _pack(words, np.zeros_like(keys), keys, starts, BLOCK, buckets, np.uint8)
 
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, keys, hits = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(3)
-            edges, places = hits.offsets.to_numpy(), hits.values.to_numpy()
-            for words in column_words(batch.column(2)):
-                own = slice(edges[words.first], edges[words.first + words.rows])
-                at = places[own] + np.repeat(words.bounds[:-1], np.diff(edges[words.first : words.first + words.rows + 1]))
-                near = _covered(np.maximum(at - (WINDOW - BLOCK), 0), WINDOW - BLOCK + 1, len(words.starts))
-                starts = run_starts(words.bounds, WINDOW)
-                starts = starts[near[starts]]
-                if len(starts):
-                    yield _pack(words, ids, keys, starts, WINDOW, buckets, np.uint64)
-
-    hits = texts.mapInArrow(probe, PACKED).groupBy("bucket").applyInArrow(_anchored, "key long, places array<int>")
-    windows = texts.join(_per_text(hits), F.col("key") == F.col("found_in")).select("doc_id", "key", "text", "places").mapInArrow(extend, PACKED)
-    return windows.groupBy("bucket").applyInArrow(_later, "key long, places array<int>")
+    def extend(own: pa.Table, found: pa.Table) -> pa.Table:
+        ids, keys = own["doc_id"].to_numpy(), own["key"].to_numpy()
+        edges, places = _places_by_row(keys, found)
+        packed = []
+        for words in column_words(own["text"]) if len(places) else ():
+            span = edges[words.first : words.first + words.rows + 1]
+            at = places[span[0] : span[-1]] + np.repeat(words.bounds[:-1], np.diff(span))
+            near = _covered(np.maximum(at - (WINDOW - BLOCK), 0), at + 1, len(words.starts))
+            starts = run_starts(words.bounds, WINDOW)
+            starts = starts[near[starts]]
+            if len(starts):
+                packed.append(_pack(words, ids, keys, starts, WINDOW, buckets, np.uint64))
+        return pa.Table.from_batches(packed, PACKED_SCHEMA)
+
+    hits = texts.select("key", "text").mapInArrow(probe, PACKED).groupBy("bucket").applyInArrow(lambda rows: _anchored(rows, parts), FOUND)
+    windows = texts.groupBy("part").cogroup(hits.groupBy("part")).applyInArrow(extend, PACKED)
+    return windows.groupBy("bucket").applyInArrow(lambda rows: _later(rows, parts), FOUND)
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", buckets: int | None = None) -> DataFrame:
     """(doc_id, n_words, n_removed, text) of every row; `text` has the kept words, joined by one space.
 
-    `buckets` is the number of groups that hashes are dealt into, by default one per shuffle partition.
+    `buckets` is the number of groups that hashes are dealt into, by default one per shuffle
+    partition; texts are dealt into twice as many. Each group is held in memory by one task.
     """
     buckets = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 2 * buckets
     texts = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(LAST)).alias("doc_id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text")) \
-        .select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
-
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            totals, removed, kept = [], [], []
-            for text, places in zip(batch.column(1), batch.column(2), strict=True):
-                words = _split(text.as_py())
-                gone = _covered(places.values.to_numpy(), WINDOW, len(words)) if places.is_valid else np.zeros(len(words), bool)
-                totals.append(len(words))
-                removed.append(int(gone.sum()))
-                kept.append(" ".join([w for w, g in zip(words, gone.tolist(), strict=True) if not g] if removed[-1] else words))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], names=["doc_id", "n_words", "n_removed", "text"])
-
-    found = _per_text(repeated_windows(texts, buckets))
-    whole = texts.join(found, F.col("key") == F.col("found_in"), "left").select("doc_id", "text", "places")
-    return whole.mapInArrow(remove, "doc_id long, n_words long, n_removed long, text string").withColumn("doc_id", F.nullif("doc_id", F.lit(LAST)))
+        .select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text").select("doc_id", "key", F.pmod("key", F.lit(parts).cast("long")).alias("part"), "text")
+
+    def remove(own: pa.Table, found: pa.Table) -> pa.Table:
+        edges, places = _places_by_row(own["key"].to_numpy(), found)
+        totals, removed, kept = [], [], []
+        for i, text in enumerate(own["text"]):
+            words = _split(text.as_py())
+            starts = places[edges[i] : edges[i + 1]]
+            gone = _covered(starts, starts + WINDOW, len(words))
+            totals.append(len(words))
+            removed.append(int(gone.sum()))
+            kept.append(" ".join([w for w, g in zip(words, gone.tolist(), strict=True) if not g] if removed[-1] else words))
+        return pa.table({"doc_id": own["doc_id"], "n_words": pa.array(totals, pa.int64()), "n_removed": pa.array(removed, pa.int64()), "text": pa.array(kept, pa.string())})
+
+    found = repeated_windows(texts, buckets, parts)
+    whole = texts.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(remove, "doc_id long, n_words long, n_removed long, text string")
+    return whole.withColumn("doc_id", F.nullif("doc_id", F.lit(LAST)))
 
 
 def _split(text: str) -> list[str]:
