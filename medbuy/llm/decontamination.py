@@ -63,7 +63,8 @@ def contained_items(docs: DataFrame, items: DataFrame, percent: int = 80, id_col
         texts.select("doc_id", F.xxhash64("text").alias("text_key"), F.explode_outer(shingle_hashes(F.col("text"))).alias("shingle"))
         .join(sized_broadcast(keys.select("shingle").distinct()), "shingle").distinct()
         .join(keys, "shingle").select(F.col("doc_id").alias("found_in"), "text_key", "item_id", "shingles", "n_shingles").distinct(), "contained-candidates")
-    found = texts.join(candidates.select("found_in", "text_key").distinct(),
+    # Candidates grow with the documents, so they are never broadcast.
+    found = texts.join(candidates.select("found_in", "text_key").distinct().hint("merge"),
                        texts["doc_id"].eqNullSafe(F.col("found_in")) & (F.xxhash64("text") == F.col("text_key")), "left_semi")
     found = found.distinct().select("doc_id", F.xxhash64("text").alias("own_key"), shingle_hashes(F.col("text")).alias("own"))
     return (
