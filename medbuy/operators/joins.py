@@ -39,20 +39,3 @@ def left_join_null_safe(left: DataFrame, right: DataFrame, left_key: str, right_
     r = right.withColumnRenamed(right_key, "__rkey")
     joined = left.join(r, left[left_key].eqNullSafe(r["__rkey"]), "left")
     return joined.drop("__rkey")
-
-
-# Largest row count of a dimension that is broadcast into a join.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_few_rows(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast `df` when it holds at most `max_rows` rows, checked by a bounded probe.
-
-    Static size estimates of aggregated or joined dimensions are often far
-    off, so the row count is measured instead: `limit(max_rows + 1)` stops
-    counting past the bound. A small side is broadcast and the large side is
-    not shuffled at all; a larger one is left to a shuffled sort-merge join,
-    where adaptive execution splits skewed keys.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -386,7 +386,9 @@ def arrival_rate_by_hour(orders: DataFrame, max_days: int = 2) -> DataFrame:
     """Lines received per hour and how many of them were already late."""
     lines = distinct_lines(orders)
     late = F.datediff(F.to_date(F.col("received_at")), F.col("order_date")) > max_days
-    return lines.groupBy(F.date_trunc("hour", F.col("received_at")).alias("hour")).agg(
+    at = F.col("received_at")  # wall-clock time: built from its parts, the hour stays free of the session's zone
+    hour = F.make_timestamp_ntz(F.year(at), F.month(at), F.day(at), F.hour(at), F.lit(0), F.lit(0))
+    return lines.groupBy(hour.alias("hour")).agg(
         _count().alias("lines"), F.count_if(F.coalesce(late, F.lit(False))).alias("late_lines")
     )
 
