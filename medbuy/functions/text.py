@@ -39,9 +39,9 @@ def barcode(c: Column) -> Column:
 
 
 def _folded(c: Column) -> Column:
-    # ICU case-insensitive collation compares composed and decomposed forms
-    # of the same text as equal, so it stands in for NFC + case folding.
-    return F.collate(strip_spaces(c), "UNICODE_CI")
+    # Only these two letters of the canonical statuses have a decomposed form.
+    lower = F.lower(strip_spaces(c))
+    return F.replace(F.replace(lower, F.lit("c\u0327"), F.lit("ç")), F.lit("a\u0303"), F.lit("ã"))
 
 
 def canonical_status(c: Column) -> Column:
@@ -52,10 +52,10 @@ def canonical_status(c: Column) -> Column:
     folded = _folded(c)
     expr = F.lit(None).cast("string")
     for name in reversed(CANONICAL_STATUSES):
-        expr = F.when(folded == F.lit(name), F.lit(name)).otherwise(expr)
+        expr = F.when(folded == F.lit(name.lower()), F.lit(name)).otherwise(expr)
     return expr
 
 
 def is_cancelled_loose(c: Column) -> Column:
     """True when the status reads 'cancelado' after stripping, composing and folding."""
-    return F.coalesce(_folded(c) == F.lit(CANCELLED), F.lit(False))
+    return F.coalesce(_folded(c) == F.lit(CANCELLED.lower()), F.lit(False))

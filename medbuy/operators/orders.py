@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from medbuy.functions import mask_tax_id
+from medbuy.functions import is_cancelled_loose, mask_tax_id, strip_spaces
 from medbuy.schemas import ORDER_COLUMNS
 from medbuy.operators import _sql as _q
 
@@ -27,8 +27,8 @@ def distinct_lines_by_order_no(orders: DataFrame) -> DataFrame:
     lets the repeat window that follows reuse the same shuffle and sort
     instead of paying for a second exchange on `seq`.
     """
-    copy_no = F.row_number().over(Window.partitionBy("order_no", "seq").orderBy("seq"))
-    return orders.withColumn("_copy", copy_no).where(F.col("_copy") == 1).drop("_copy")
+    before = F.lag("seq").over(Window.partitionBy("order_no").orderBy("seq"))
+    return orders.withColumn("_before", before).where(F.col("_before").isNull() | (F.col("_before") != F.col("seq"))).drop("_before")
 
 
 def _repeat_position(key: str = "order_no", order: str = "seq"):
@@ -85,8 +85,38 @@ def redelivered_lines(orders: DataFrame) -> DataFrame:
     )
 
 
+def suspected_double_orders(orders: DataFrame, days: int = 7) -> DataFrame:
+    """Lines that repeat the hospital, product and quantity of a line at most `days` days older.
+
+    Order numbers don't matter, as a purchase entered twice gets a new one.
+    Each line is compared with its direct predecessor by order date and `seq`;
+    cancelled lines and lines without a buyer, product, date or positive
+    quantity are left out, and so are redelivered copies.
+    """
+    lines = distinct_lines(orders).where(
+        F.col("cnpj").isNotNull() & F.col("ean").isNotNull() & F.col("order_date").isNotNull()
+        & (F.col("quantity") >= 1) & ~is_cancelled_loose(F.col("status"))
+    ).select("seq", F.regexp_replace("cnpj", "[^0-9]", "").alias("cnpj"), strip_spaces(F.col("ean")).alias("ean"),
+             "quantity", "order_date")
+    purchases = Window.partitionBy("cnpj", "ean", "quantity").orderBy("order_date", "seq")
+    apart = F.datediff("order_date", F.lag("order_date").over(purchases)).cast("long")
+    return lines.select("seq", F.lag("seq").over(purchases).alias("earlier_seq"), "cnpj", "ean", "quantity",
+                        "order_date", apart.alias("days_apart")).where(F.col("days_apart") <= days)
+
+
 # Reference SQL (DuckDB) stating what the order-feed queries return -----------
 
+SUSPECTED_DOUBLE_ORDERS_SQL = f"""WITH {_q.LINES_CTE}, kept AS (
+  SELECT seq, regexp_replace(cnpj, '[^0-9]', '', 'g') AS cnpj, {_q.strip('ean')} AS ean, quantity, order_date
+  FROM lines WHERE cnpj IS NOT NULL AND ean IS NOT NULL AND order_date IS NOT NULL AND quantity >= 1
+    AND lower(nfc_normalize({_q.strip('status')})) <> 'cancelado'
+), pairs AS (
+  SELECT seq, lag(seq) OVER w AS earlier_seq, cnpj, ean, quantity, order_date,
+    date_diff('day', lag(order_date) OVER w, order_date) AS days_apart
+  FROM kept WINDOW w AS (PARTITION BY cnpj, ean, quantity ORDER BY order_date, seq)
+)
+SELECT * FROM pairs WHERE days_apart <= 7"""
+
 _NUMBERED = f"""WITH {_q.LINES_CTE}, numbered AS (
   SELECT *, row_number() OVER (PARTITION BY order_no ORDER BY seq) - 1 AS repeat_no FROM lines
 )"""

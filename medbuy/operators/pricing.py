@@ -56,7 +56,8 @@ def unit_price(
 ):
     """`avg_price x (1 + regional rate) x (1 + annual rate)`, multiplied in that order."""
     taxed = avg_price * (F.lit(1.0) + regional_rate(region, regional_rates))
-    return taxed * (F.lit(1.0) + annual_rate(F.year(order_date), annual_rates, strict))
+    # The adjustment comes first: a null on the left would skip the strict check of the year.
+    return (F.lit(1.0) + annual_rate(F.year(order_date), annual_rates, strict)) * taxed
 
 
 def line_total(status, quantity, price):

@@ -52,6 +52,22 @@ def spend_by_region_month(priced: DataFrame) -> DataFrame:
     )
 
 
+def hospital_price_dispersion(priced: DataFrame) -> DataFrame:
+    """How far apart the prices are that hospitals pay for one barcode in one month.
+
+    A hospital's price is the mean over its rows, so each hospital counts once
+    however much it orders. Cancelled rows and unknown hospitals are left out.
+    """
+    paid = priced.where(F.col("ean").isNotNull() & F.col("unit_price").isNotNull()
+                        & F.col("razao_social").isNotNull() & (F.col("status") != CANCELLED))
+    per_hospital = paid.groupBy("ean", _month().alias("month"), "cnpj").agg(F.avg("unit_price").alias("price"))
+    return per_hospital.groupBy("ean", "month").agg(
+        _count().alias("hospitals"), F.min("price").alias("min_price"), F.max("price").alias("max_price"),
+        F.avg("price").alias("mean_price"),
+    ).where(F.col("hospitals") >= 2).withColumn(
+        "spread", F.when(F.col("min_price") > 0, F.col("max_price") / F.col("min_price")))
+
+
 def spend_by_hospital(priced: DataFrame) -> DataFrame:
     """Lines, rows, units, spend and cancelled lines per buyer tax id."""
     return priced.groupBy("cnpj").agg(
@@ -579,7 +595,17 @@ SELECT status, CASE f WHEN 'aceito' THEN 'Aceito' WHEN 'pendente de aceite' THEN
   WHEN 'em aprovação' THEN 'Em Aprovação' WHEN 'cancelado' THEN 'Cancelado' END AS canonical_status, lines
 FROM s"""
 
+HOSPITAL_PRICE_DISPERSION_SQL = f"""WITH {_q.PRICED_CTE}, per_hospital AS (
+  SELECT ean, date_trunc('month', order_date)::DATE AS month, cnpj, avg(unit_price) AS price FROM priced
+  WHERE ean IS NOT NULL AND unit_price IS NOT NULL AND razao_social IS NOT NULL AND status <> 'Cancelado'
+  GROUP BY ALL
+)
+SELECT ean, month, count(*) AS hospitals, min(price) AS min_price, max(price) AS max_price, avg(price) AS mean_price,
+  CASE WHEN min(price) > 0 THEN max(price) / min(price) END AS spread
+FROM per_hospital GROUP BY ean, month HAVING count(*) >= 2"""
+
 REFERENCE_SQL = {
+    "hospital_price_dispersion": HOSPITAL_PRICE_DISPERSION_SQL,
     "status_normalization": STATUS_NORMALIZATION_SQL,
     "spend_by_region_month": SPEND_BY_REGION_MONTH_SQL,
     "spend_by_hospital": SPEND_BY_HOSPITAL_SQL,

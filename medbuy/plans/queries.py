@@ -170,6 +170,10 @@ def hospital_only_product_orders(spark: SparkSession, folder: str) -> DataFrame:
     return reports.hospital_only_product_orders(src.orders(spark, folder), src.sheet(spark, folder))
 
 
+def suspected_double_orders(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    return ords.suspected_double_orders(src.orders(spark, folder), days)
+
+
 def late_order_lines(spark: SparkSession, folder: str, max_days: int = 2) -> DataFrame:
     return reports.late_order_lines(src.orders(spark, folder), max_days)
 
@@ -207,9 +211,9 @@ def priced_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reprice_with_rates(
-    spark: SparkSession, folder: str, regional_rates=None, annual_rates=None, strict: bool = False
+    spark: SparkSession, folder: str, regional_rates=None, annual_rates=None, strict: bool = True
 ) -> DataFrame:
-    """Priced orders under caller-given rates; defaults reproduce the flagship."""
+    """Priced orders under caller-given rates; an order year without a rate fails the job when `strict`."""
     kwargs = {"strict": strict}
     if regional_rates is not None:
         kwargs["regional_rates"] = regional_rates
@@ -218,6 +222,15 @@ def reprice_with_rates(
     return src.priced(spark, folder, **kwargs)
 
 
+def reprice_rated_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Priced orders under the default rates, without a price in years that have none."""
+    return reprice_with_rates(spark, folder, strict=False)
+
+
+def hospital_price_dispersion(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.hospital_price_dispersion(src.priced(spark, folder))
+
+
 def first_orders(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The n priced rows with the lowest renumbered order numbers, ranked."""
     priced = src.priced(spark, folder)
@@ -354,6 +367,11 @@ def procurement_run(spark: SparkSession, folder: str) -> DataFrame:
     return batch.procurement_run(spark, folder, work_dir(spark, "procurement-run"))
 
 
+def strict_procurement_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the batch job into a new folder unless a check of its input fails; failures per check."""
+    return batch.strict_procurement_run(spark, folder, work_dir(spark, "strict-run"))
+
+
 def draw_hospital_keys(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
     return sampling.draw_hospital_keys(src.orders(spark, folder), src.hospitals(spark, folder), seed)
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -35,3 +36,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint folder for one run of `name`."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def append_entries(entries: DataFrame, path: str) -> None:
+    """Add rows to the log at `path` as one file, so readers see all of them or none."""
+    entries.coalesce(1).write.mode("append").parquet(path)
+
+
+def read_entries(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of the log at `path`; no rows when nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -1,43 +1,36 @@
-"""The cleaned order feed kept as a table partitioned by order month.
+"""The cleaned order feed kept as a table split by order month.
 
 Loading a batch rewrites only the months it touches: their stored lines are
-read (partition pruning skips all other months), merged with the batch,
-deduplicated by `seq`, checkpointed, and written back with dynamic partition
-overwrite. A reader can therefore read one month alone, and any batching of
-the feed ends in the same table.
+read, merged with the batch and deduplicated by `seq`. A reader can read one
+month alone, and any batching of the feed ends in the same table.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from medbuy.schemas import PURCHASE_ORDERS
 from medbuy.storage import ensure_checkpoint_dir
+from medbuy.streaming.tables import parts_of, read_parts, read_table, replace_parts
 
-MONTHLY_SCHEMA = T.StructType(PURCHASE_ORDERS.fields + [T.StructField("order_month", T.DateType())])
+MONTH = "order_month"
 
 
 def read_monthly(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(MONTHLY_SCHEMA).parquet(path)
+    month = F.col(MONTH).cast("date").alias(MONTH)
+    return read_table(spark, path, MONTH).select(*[f.name for f in PURCHASE_ORDERS.fields], month)
 
 
 def load_orders_batch(spark: SparkSession, batch: DataFrame, path: str) -> None:
     """Merge a batch of feed lines into the month-partitioned table at `path`."""
     ensure_checkpoint_dir(spark)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    new = batch.dropDuplicates(["seq"]).withColumn("order_month", F.trunc("order_date", "month")).checkpoint()
-    if os.path.isdir(path) and any(n.startswith("order_month=") for n in os.listdir(path)):
-        months = [r[0] for r in new.select("order_month").distinct().collect()]
-        known = [m for m in months if m is not None]
-        touched = F.col("order_month").isin(known) if known else F.lit(False)
-        if None in months:
-            touched = touched | F.col("order_month").isNull()
-        current = read_monthly(spark, path).where(touched)
-        merged = current.unionByName(new).dropDuplicates(["seq"]).checkpoint()
-    else:
-        merged = new
-    merged.write.mode("overwrite").partitionBy("order_month").parquet(path)
+    new = batch.dropDuplicates(["seq"]).withColumn(MONTH, F.trunc("order_date", "month")).checkpoint()
+    months = parts_of(new, MONTH)
+    if not months:
+        return
+    current = read_parts(spark, path, months, MONTH)
+    if current is not None:
+        current = current.withColumn(MONTH, F.col(MONTH).cast("date"))
+        new = current.unionByName(new).dropDuplicates(["seq"])
+    replace_parts(spark, new, path, MONTH)

@@ -12,16 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medbuy.operators.history import LATEST_COLUMNS
-from medbuy.streaming.tables import (
-    BUCKET,
-    bucket_of,
-    read_buckets,
-    read_table,
-    rewrite_buckets,
-    table_exists,
-    touched_buckets,
-    upsert_by_key,
-)
+from medbuy.streaming.tables import BUCKET, bucket_of, parts_of, read_parts, read_table, replace_parts, upsert_by_key
 
 
 def merge_release(
@@ -32,20 +23,21 @@ def merge_release(
     keys = rows.select("ggrem_code", "src_file", "src_row").distinct()
     upsert_by_key(spark, keys, listings_path, ["ggrem_code", "src_file", "src_row"], buckets, ["ggrem_code"])
     candidates = rows.select("ggrem_code", *LATEST_COLUMNS).withColumn(BUCKET, bucket_of(["ggrem_code"], buckets))
-    touched = touched_buckets(candidates)
+    touched = parts_of(candidates)
     if not touched:
         return
     pool = candidates
-    if table_exists(table_path):
-        pool = pool.unionByName(read_buckets(spark, table_path, touched).drop("listings"))
+    stored = read_parts(spark, table_path, touched)
+    if stored is not None:
+        pool = pool.unionByName(stored.drop("listings"))
     latest = F.max_by(F.struct(*LATEST_COLUMNS), F.struct("sheet_date", "src_file", "src_row"))
     current = pool.groupBy(BUCKET, "ggrem_code").agg(latest.alias("r")).select(
         BUCKET, "ggrem_code", *[F.col(f"r.{c}").alias(c) for c in LATEST_COLUMNS]
     )
-    counts = read_buckets(spark, listings_path, touched).groupBy("ggrem_code").agg(
+    counts = read_parts(spark, listings_path, touched).groupBy("ggrem_code").agg(
         F.count(F.lit(1)).alias("listings")
     )
-    rewrite_buckets(spark, current.join(counts, "ggrem_code", "left"), table_path)
+    replace_parts(spark, current.join(counts, "ggrem_code", "left"), table_path)
 
 
 def merge_releases(spark: SparkSession, prices: DataFrame, table_path: str, listings_path: str,

@@ -36,7 +36,7 @@ def test_unit_price_quantiles_within_rank_error(spark, small_dir, odd_dir, which
     priced = src.priced(spark, folder).where("unit_price is not null")
     subs = src.catalog(spark, folder).select(F.col("ean").alias("c_ean"), "substance").distinct()
     values = {}
-    for r in priced.join(subs, priced.ean == subs.c_ean).select("substance", "unit_price").collect():
+    for r in priced.join(subs, priced.ean.eqNullSafe(subs.c_ean)).select("substance", "unit_price").collect():
         values.setdefault(r.substance, []).append(r.unit_price)
     got = {r.substance: r for r in q.unit_price_quantiles_approx(spark, folder).collect()}
     assert set(got) == set(values)

@@ -34,7 +34,9 @@ CASES = {
     "repeated_orders": (q.repeated_orders, orders.REPEATED_ORDERS_SQL),
     "renumber_collisions": (q.renumber_collisions, orders.RENUMBER_COLLISIONS_SQL),
     "redelivered_order_lines": (q.redelivered_order_lines, orders.REDELIVERED_ORDER_LINES_SQL),
+    "suspected_double_orders": (q.suspected_double_orders, orders.SUSPECTED_DOUBLE_ORDERS_SQL),
     "priced_orders": (q.priced_orders, pricing.PRICED_ORDERS_SQL),
+    "reprice_rated_years": (q.reprice_rated_years, pricing.PRICED_ORDERS_SQL),
     "first_orders": (q.first_orders, pricing.FIRST_ORDERS_SQL),
     "orders_with_hospital": (q.orders_with_hospital, pricing.ORDERS_WITH_HOSPITAL_SQL),
     "orders_with_price": (q.orders_with_price, pricing.ORDERS_WITH_PRICE_SQL),

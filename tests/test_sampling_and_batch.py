@@ -74,16 +74,16 @@ def test_procurement_run_publishes_all_tables(spark, small_dir):
     assert first["priced_orders"] == q.priced_orders(spark, small_dir).count()
     assert first["product_catalog"] == q.product_catalog(spark, small_dir).count()
     assert first["repeated_orders"] == q.repeated_orders(spark, small_dir).count()
-    run1 = batch.current_run(out)
+    run1 = batch.current_run(spark, out)
     second = {r.table_name: r.row_count for r in batch.procurement_run(spark, small_dir, out).collect()}
-    assert first == second and batch.current_run(out) != run1
+    assert first == second and batch.current_run(spark, out) != run1
     assert batch.read_published(spark, out, "hospital_registry").count() == first["hospital_registry"]
 
 
 def test_failed_run_keeps_published_tables(spark, small_dir):
     out = work_dir(spark, "run-fail")
     batch.procurement_run(spark, small_dir, out)
-    run1 = batch.current_run(out)
+    run1 = batch.current_run(spark, out)
     with pytest.raises(Exception):
         batch.procurement_run(spark, os.path.join(small_dir, "missing"), out)
-    assert batch.current_run(out) == run1
+    assert batch.current_run(spark, out) == run1
