@@ -3,18 +3,23 @@
 Noisy-channel restoration: a disguised word is a lattice in which each character stands for one of
 several letters, for a repeat of the letter before it, or for a mere separator. A Viterbi search
 takes the path that a character trigram model of the whole corpus, together with the cost of each
-disguise, finds likeliest. Words without such characters have one path only and are kept as they
-are, so the search runs once per distinct disguised word of a task.
-
-The restored words are then scored: a logistic model counts the words and word beginnings that
-labelled texts showed to mark toxic ones. A null or empty text has no words and gets the score of a
+disguise, finds likeliest. In a run of single characters, as in `a b 4 d one`, the search also places
+the breaks between words. Words with one path only are kept as they are, so the search runs once per
+distinct word of a task that may be disguised.
+
+Then a logistic model counts the words and word beginnings that labelled texts showed to mark toxic
+ones. It looks at each word both as written and as restored, so that a wrong restoration hides
+nothing. As short words tell little about where breaks belong, a run is also read without breaks, from
+each of its letters on. A mark counts once for all forms of a word or run. A null or empty text has no words and gets the score of a
 text without any marks.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +36,14 @@ SUBSTITUTE_COST, SEPARATOR_COST, REPEAT_COST = 1.0, 0.7, 0.7
 DROPPED_DIGIT_COST = 15.0
 # Accented letters count as their base letter in the character model.
 BASE_LETTERS = dict(zip("àáâãäåçèéêëìíîïñòóôõöùúûüýß", "aaaaaaceeeeiiiinooooouuuuys", strict=True))
+_TO_BASE, _REPEATED = str.maketrans(BASE_LETTERS), re.compile(r"(.)\1")
 PREFIXES = (5, 6, 7, 8)
 MARKS = 1024
 _CACHE_WORDS = 500_000
 
 _IS_LETTER = np.array([chr(b).isalpha() or b >= 128 for b in range(256)])
 _IS_DIGIT = np.array([48 <= b < 58 for b in range(256)])
+_IS_LOOK_ALIKE = np.array([chr(b) in LOOK_ALIKES for b in range(256)])
 _CODE = np.array([b - 96 if 97 <= b <= 122 else 0 for b in range(256)])
 
 
@@ -89,21 +96,26 @@ def letter_costs(counts: np.ndarray) -> np.ndarray:
 
 
 def restore_word(word: str, costs: np.ndarray) -> str:
-    """The likeliest plain word behind a lower-case disguised one."""
+    """The likeliest plain word behind a lower-case disguised one.
+
+    A space may be a break between two words or nothing at all.
+    """
+    if word.isalpha() and not _REPEATED.search(word):
+        return word.translate(_TO_BASE)  # the only path
+    cost_of = costs.item
     paths = {(0, 0, ""): (0.0, None)}  # the last two letters and the last character kept; cost and letters so far
     for c in word:
-        options = [(l, 0.0 if l == BASE_LETTERS.get(c, c) else SUBSTITUTE_COST) for l in (LOOK_ALIKES.get(c) or (BASE_LETTERS.get(c, c) if c.isalpha() else ""))]
+        drop, options = _readings(c)
         step: dict = {}
         for (a, b, last), (cost, letters) in paths.items():
-            if not c.isalpha():
-                _keep(step, (a, b, last), cost + (DROPPED_DIGIT_COST if c.isdigit() else SEPARATOR_COST), letters)
+            if drop is not None:
+                _keep(step, (a, b, last), cost + drop, letters)
             elif c == last:
                 _keep(step, (a, b, last), cost + REPEAT_COST, letters)
-            for letter, extra in options:
-                code = ord(letter) - 96 if "a" <= letter <= "z" else 0
-                _keep(step, (b, code, c), cost + extra + costs[a, b, code], (letters, letter))
+            for letter, code, extra in options:
+                _keep(step, (b, code, c), cost + extra + cost_of(a, b, code), (letters, letter))
         paths = step
-    _, letters = min(((cost + costs[a, b, 0], letters) for (a, b, _), (cost, letters) in paths.items()), key=lambda x: x[0])
+    _, letters = min(((cost + cost_of(a, b, 0), letters) for (a, b, _), (cost, letters) in paths.items()), key=lambda x: x[0])
     out = []
     while letters:
         letters, letter = letters
@@ -111,6 +123,16 @@ def restore_word(word: str, costs: np.ndarray) -> str:
     return "".join(reversed(out))
 
 
+@lru_cache(4096)
+def _readings(c: str) -> tuple[float | None, list[tuple[str, int, float]]]:
+    """The cost of leaving a character out, if it is no letter, and the letters it may stand for, with their codes and costs."""
+    if c == " ":
+        return 0.0, [(" ", 0, 0.0)]
+    own = BASE_LETTERS.get(c, c)
+    options = [(l, ord(l) - 96 if "a" <= l <= "z" else 0, 0.0 if l == own else SUBSTITUTE_COST) for l in (LOOK_ALIKES.get(c) or (own if c.isalpha() else ""))]
+    return None if c.isalpha() else DROPPED_DIGIT_COST if c.isdigit() else SEPARATOR_COST, options
+
+
 def _keep(paths: dict, state: tuple, cost: float, letters: tuple | None) -> None:
     if state not in paths or cost < paths[state][0]:
         paths[state] = (cost, letters)
@@ -123,27 +145,49 @@ class Restorer:
     costs: np.ndarray
     known: dict[bytes, str] = field(default_factory=dict)
 
-    def words(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """(row, bytes, starts, ends) of the restored words: first the plain ones, then the decoded ones."""
+    def words(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """(row, word, bytes, starts, ends) of all words as written and, where that differs, as restored.
+
+        All forms of a word have the same number in `word`, and so have those of a run of single characters.
+        """
         for words in column_words(column):
             data = lower_bytes(words.data)
             starts, ends, hidden = _cores(data, words)
-            single = (ends - starts == 1) & _IS_LETTER[data[np.minimum(starts, len(data) - 1)]] if len(data) else np.zeros(0, bool)
-            spaced, rows, texts = _spaced(single, words.row), [], []
-            for first, last in spaced:
-                rows.append(words.row[first])
-                texts.append(self.restore(bytes(data[starts[first:last]])))
-            plain = (ends > starts) & ~hidden
-            for first, last in spaced:
-                plain[first:last] = False
-            yield words.first + words.row[plain], data, starts[plain], ends[plain]
-            for i in np.flatnonzero(hidden):
-                rows.append(words.row[i])
-                texts.append(self.restore(data[starts[i] : ends[i]].tobytes()))
-            if texts:
-                joined = [t.encode() for t in texts]
-                edges = np.cumsum([0, *map(len, joined)])
-                yield words.first + np.array(rows), np.frombuffer(b"".join(joined) + b" ", np.uint8), edges[:-1], edges[1:]
+            written = np.flatnonzero(ends > starts)
+            rows, owners, places, texts, size = [words.row[written]], [written], [], [], len(data)
+
+            hidden = np.flatnonzero(hidden)
+            _, first, same = np.unique(byte_hashes(data, starts[hidden], ends[hidden]), return_index=True, return_inverse=True)
+            edges, changed = [size], []
+            for i in hidden[first]:
+                word = data[starts[i] : ends[i]].tobytes()
+                text = self.restore(word).encode()
+                changed.append(text != word and text != b"")
+                texts.append(text)
+                edges.append(edges[-1] + len(text))
+            kept = np.array(changed, bool)[same]
+            rows.append(words.row[hidden[kept]])
+            owners.append(hidden[kept])
+            places.append((np.array(edges)[same[kept]], np.array(edges)[same[kept] + 1]))
+
+            size, run_rows, run_owners, run_places = edges[-1], [], [], []
+            for first_word, run in _spaced(data, words, starts, ends):
+                whole = self.restore(run.replace(b" ", b"")).encode()
+                parted = self.restore(run).encode()
+                texts += [whole, parted]
+                forms = [(size + i, size + len(whole)) for i in range(len(whole) - 1)]
+                size += len(whole)
+                forms += [(size + m.start(), size + m.end()) for m in re.finditer(rb"[^ ]{2,}", parted)]  # single letters are there as written
+                size += len(parted)
+                run_rows += [words.row[first_word]] * len(forms)
+                run_owners += [len(words.starts) + first_word] * len(forms)
+                run_places += forms
+            rows.append(np.array(run_rows, np.int64))
+            owners.append(np.array(run_owners, np.int64))
+            places.append(np.array(run_places, np.int64).reshape(-1, 2).T)
+
+            yield (words.first + np.concatenate(rows), np.concatenate(owners), np.concatenate([data, np.frombuffer(b"".join(texts) + b" ", np.uint8)]),
+                   np.concatenate([starts[written], *(p[0] for p in places)]), np.concatenate([ends[written], *(p[1] for p in places)]))
 
     def restore(self, word: bytes) -> str:
         if word not in self.known:
@@ -169,22 +213,30 @@ def _cores(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray, np.n
     starts = np.where(some, at[np.minimum(low, len(at) - 1)], words.starts)
     ends = np.where(some, at[np.maximum(high - 1, 0)] + 1, words.starts)
     sums = lambda mask: np.concatenate(([0], np.cumsum(mask)))
-    letters, triple = sums(letter), np.zeros(len(data), bool)
-    triple[2:] = (data[2:] == data[1:-1]) & (data[2:] == data[:-2]) & letter[2:]
-    triples = sums(triple)
+    letters, double = sums(letter), np.zeros(len(data), bool)
+    double[1:] = (data[1:] == data[:-1]) & (_CODE[data[1:]] > 0)
+    doubles, accents = sums(double), sums(data == 0xC3)
     n = letters[ends] - letters[starts]
-    return starts, ends, some & (n > 0) & ((n < ends - starts) | (triples[ends] > triples[np.minimum(starts + 2, ends)]))
+    return starts, ends, some & (n > 0) & ((n < ends - starts) | (doubles[ends] > doubles[np.minimum(starts + 1, ends)]) | (accents[ends] > accents[starts]))
 
 
-def _spaced(single: np.ndarray, row: np.ndarray) -> list[tuple[int, int]]:
-    """Runs of at least three words of one letter each within a row, as in `b a d`."""
-    if not single.any():
-        return []
+def _spaced(data: np.ndarray, words: Words, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """Runs of at least three words of one character each within a row, as in `b 4 d`: first word and characters.
+
+    The characters are letters or look-alikes, at least one of them a letter.
+    """
+    if not len(starts):
+        return
+    symbol = (ends == starts) & (words.ends - words.starts == 1) & _IS_LOOK_ALIKE[data[words.starts]]
+    starts, ends = np.where(symbol, words.starts, starts), np.where(symbol, words.ends, ends)
+    characters = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
+    single = characters[ends] - characters[starts] == 1
     joined = np.zeros(len(single) + 1, bool)
-    joined[1:-1] = single[1:] & single[:-1] & (row[1:] == row[:-1])
+    joined[1:-1] = single[1:] & single[:-1] & (words.row[1:] == words.row[:-1])
     edge = np.flatnonzero(np.diff(joined.astype(np.int8)))
-    begins, stops = edge[::2], edge[1::2] + 1
-    return [(int(a), int(b)) for a, b in zip(begins, stops, strict=True) if b - a >= 3]
+    for a, b in zip(edge[::2].tolist(), (edge[1::2] + 1).tolist(), strict=True):
+        if b - a >= 3 and _IS_LETTER[data[starts[a:b]]].any():
+            yield a, b" ".join(data[i:j].tobytes() for i, j in zip(starts[a:b], ends[a:b], strict=True))
 
 
 def _marks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -206,12 +258,14 @@ class ToxicityModel:
         found = np.zeros(len(column) * len(self.marks))
         maybe = np.zeros(1 << 16, bool)
         maybe[self.marks >> np.uint64(48)] = True
-        for row, data, starts, ends in restorer.words(column):
+        for row, owner, data, starts, ends in restorer.words(column):
             for word, hashes in _marks(data, starts, ends):
                 hit = np.flatnonzero(maybe[hashes >> np.uint64(48)])
                 at = np.minimum(np.searchsorted(self.marks, hashes[hit]), len(self.marks) - 1)
                 same = self.marks[at] == hashes[hit]
-                np.add.at(found, row[word[hit[same]]] * len(self.marks) + at[same], 1)
+                word, at = word[hit[same]], at[same]
+                _, once = np.unique(owner[word] * len(self.marks) + at, return_index=True)
+                np.add.at(found, row[word[once]] * len(self.marks) + at[once], 1)
         return np.log1p(found.reshape(len(column), len(self.marks)))
 
     def score(self, column: pa.Array, restorer: Restorer) -> np.ndarray:
@@ -226,7 +280,7 @@ def train(column: pa.Array, labels: np.ndarray, costs: np.ndarray, marks: int =
         return model
     rows, hashes = [], []
     restorer = Restorer(costs)
-    for row, data, starts, ends in restorer.words(column):
+    for row, _, data, starts, ends in restorer.words(column):
         pairs = [(row[word], own) for word, own in _marks(data, starts, ends)]
         rows.append(np.concatenate([p[0] for p in pairs]))
         hashes.append(np.concatenate([p[1] for p in pairs]))

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,21 @@ def test_disguised_words_are_restored():
     assert [toxicity.restore_word(w, costs) for w in ("s1lly", "g00se", "s.i.l.l.y", "siiiilly", "br3@d")] == ["silly", "goose", "silly", "silly", "bread"]
 
 
+def test_disguised_words_count_in_scores(spark):
+    # Invented texts and insults, disguised for the test.
+    plain = ["he is a kind man", "he is at home"] * 100
+    toxic = ["he is a moron", "he is stupid"] * 100
+    texts = pa.array(plain + toxic)
+    costs = toxicity.letter_costs(toxicity.letter_counts(texts))
+    model = toxicity.train(texts, np.repeat([0.0, 1.0], 200), costs)
+    disguised = ["he is stuupid", "he is a mooron", "he is st\u00fcpid", "he is m 0 r 0 n", "he is a m o r o n", "he is $ t u p 1 d", "s o s t u p i d"]
+    ordinary = ["he is kind", "he is a good fellow", "he has plan a b c", "1 2 3 4 a 5", "$ 5 | 6"]
+    docs = spark.createDataFrame(list(enumerate(disguised + ordinary)), "doc_id long, text string")
+    scores = dict(toxicity.score_toxicity(docs, model).collect())
+    assert all(scores[i] > 0.5 for i in range(len(disguised))), scores
+    assert all(scores[i] < 0.5 for i in range(len(disguised), len(scores))), scores
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     texts = pa.array([t for _, t in ODD_TEXTS])
