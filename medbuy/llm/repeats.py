@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from medbuy.llm.words import Words, column_words, run_hashes, run_starts
 
 WINDOW, BLOCK = 20, 10
+GROUP_WORDS = 4_000_000  # most words whose hashes one group holds, on average
 LAST = 2**63 - 1
 PACKED = "bucket int, ids array<long>, keys array<long>, bases array<int>, counts array<int>, places binary, low binary, high binary"
 FOUND = "part long, keys array<long>, counts array<int>, places array<int>"
@@ -37,7 +38,8 @@ PACKED_SCHEMA = pa.schema(list(zip([c.split()[0] for c in PACKED.split(", ")], [
 def _pack(words: Words, ids: np.ndarray, keys: np.ndarray, starts: np.ndarray, length: int, buckets: int, high_type: type) -> pa.RecordBatch:
     """One row per bucket with the hashes of the runs at `starts`, and the place of each in its text.
 
-    Two bytes of a hash go to `low` and one or six to `high`. Places are kept as two bytes within
+    Two bytes of a hash go to `low` and two or six to `high`. With four bytes in all, about one block
+    in a thousand equals another of a full group by chance, which only costs a comparison. Places are kept as two bytes within
     stretches of 65,536 words.
     """
     hashes = run_hashes(words.hashes(), starts, length)
@@ -55,7 +57,7 @@ def _pack(words: Words, ids: np.ndarray, keys: np.ndarray, starts: np.ndarray, l
     high = hashes >> np.uint64(16)
     columns = [pa.array(present, pa.int32()), listed(ids[owner], pa.int64()), listed(keys[owner], pa.int64()), listed(base[run], pa.int32()),
                listed(np.diff(np.append(run, len(bucket))), pa.int32()), _binary(place.astype(np.uint16), edges), _binary(hashes.astype(np.uint16), edges),
-               _binary(high.astype(np.uint8) if high_type is np.uint8 else high.view(np.uint8).reshape(-1, 8)[:, :6], edges)]
+               _binary(high.astype(np.uint16) if high_type is np.uint16 else high.view(np.uint8).reshape(-1, 8)[:, :6], edges)]
     return pa.RecordBatch.from_arrays(columns, schema=PACKED_SCHEMA)
 
 
@@ -137,7 +139,7 @@ def repeated_windows(texts: DataFrame, buckets: int, parts: int) -> DataFrame:
             for words in column_words(batch.column(1)):
                 starts = run_starts(words.bounds, BLOCK)
                 if len(starts):
-                    yield _pack(words, np.zeros_like(keys), keys, starts, BLOCK, buckets, np.uint8)
+                    yield _pack(words, np.zeros_like(keys), keys, starts, BLOCK, buckets, np.uint16)
 
     def extend(own: pa.Table, found: pa.Table) -> pa.Table:
         ids, keys = own["doc_id"].to_numpy(), own["key"].to_numpy()
@@ -158,16 +160,27 @@ def repeated_windows(texts: DataFrame, buckets: int, parts: int) -> DataFrame:
     return windows.groupBy("bucket").applyInArrow(lambda rows: _later(rows, parts), FOUND)
 
 
+def word_count(texts: DataFrame) -> int:
+    """Number of words in the `text` column."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(len(words.starts) for batch in batches for words in column_words(batch.column(0)))
+        yield pa.RecordBatch.from_arrays([pa.array([total], pa.int64())], names=["n"])
+
+    return texts.select("text").mapInArrow(count, "n long").agg(F.sum("n")).first()[0] or 0
+
+
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", buckets: int | None = None) -> DataFrame:
     """(doc_id, n_words, n_removed, text) of every row; `text` has the kept words, joined by one space.
 
-    `buckets` is the number of groups that hashes are dealt into, by default one per shuffle
-    partition; texts are dealt into twice as many. Each group is held in memory by one task.
+    `buckets` is the number of groups that hashes are dealt into; texts are dealt into twice as many.
+    Each group is held in memory by one task. By default the words are counted first, and there is one
+    group per shuffle partition, or more if groups would exceed `GROUP_WORDS`.
     """
-    buckets = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(LAST)).alias("doc_id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
+    buckets = buckets or max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-word_count(texts) // GROUP_WORDS))
     parts = 2 * buckets
-    texts = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(LAST)).alias("doc_id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text")) \
-        .select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text").select("doc_id", "key", F.pmod("key", F.lit(parts).cast("long")).alias("part"), "text")
+    texts = texts.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text").select("doc_id", "key", F.pmod("key", F.lit(parts).cast("long")).alias("part"), "text")
 
     def remove(own: pa.Table, found: pa.Table) -> pa.Table:
         edges, places = _places_by_row(own["key"].to_numpy(), found)

@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from medbuy.llm import repeats
 from medbuy.llm.repeats import WINDOW, without_repeats
 from tests.llm.texts import ODD_TEXTS, no_documents, odd_documents, prose
 
@@ -44,6 +45,19 @@ def test_same_as_all_windows(spark, buckets):
     assert sorted((tuple(r) for r in got), key=str) == expected(rows)
 
 
+def test_groups_follow_the_number_of_words(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [(i, " ".join(prose(rng, 500))) for i in range(20)]
+    rows.append((20, rows[3][1]))
+    used = []
+    find = repeats.repeated_windows
+    monkeypatch.setattr(repeats, "GROUP_WORDS", 1000)
+    monkeypatch.setattr(repeats, "repeated_windows", lambda texts, buckets, parts: used.append(buckets) or find(texts, buckets, parts))
+    got = without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert used == [11]
+    assert sorted((tuple(r) for r in got), key=str) == expected(rows)
+
+
 def test_odd_rows(spark):
     got = without_repeats(odd_documents(spark)).collect()
     assert sorted((tuple(r) for r in got), key=str) == expected(ODD_TEXTS)
