@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medbuy.llm import byte_bpe, decontamination, language, main_text, near_duplicates, page_examples, quality, repeats, token_files, toxicity
+from medbuy.llm import byte_bpe, decontamination, language, main_text, near_duplicates, page_examples, piece_bpe, quality, ranked_search, repeats, token_files, toxicity, whitening
 from medbuy.llm.digest_index import DigestIndex
 from medbuy.llm.texts import labelled_sample, shared_folder
 
@@ -105,3 +105,32 @@ def byte_bpe_tokens() -> list[bytes]:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-level token ids of each document, decoded again, as counts and digests."""
     return byte_bpe.round_trip_digests(read(spark, folder, "documents"), byte_bpe_tokens())
+
+
+def piece_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of each document, decoded again, as counts and digests."""
+    with open(_tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    decoded = piece_bpe.decode_ids(piece_bpe.encode_texts(read(spark, folder, "documents"), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of each embedding on up to 32 principal components, with unit variance.
+
+    `deviation` is null where it exceeds a long.
+    """
+    vectors = read(spark, folder, "embeddings").select("vec_id", whitening.fixed_point(F.col("embedding")).alias("vector"))
+    model = whitening.fit(vectors)
+    whitened = whitening.whiten(vectors, model)
+    error = whitening.identity_error(whitened, model)
+    shares = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("vector").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened", F.get(shares, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def best_documents_per_item(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.best_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
