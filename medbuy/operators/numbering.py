@@ -1,138 +1,82 @@
 """Collision-free order numbers: each line, in `seq` order, takes the smallest
-number at least its own that no earlier line holds (linear probing).
+number at least its own that no earlier line holds.
 
-Scale design. Let M be the largest order number. A line whose own number k
-still has a free number in [k, M] when it arrives takes one there; otherwise
-every number from k to M is taken and the line overflows past M. Numbers
-above M hold only overflowed lines, which fill them in arrival order, so an
-overflowed line gets M + its rank among overflowed lines: a distributed
-range-bucketed rank.
-
-Only lines landing in [min, M] need the sequential rule, and there are at
-most M - min + 1 of them (900,000 for six-digit order numbers), however
-large the feed. They are found chunk by chunk in `seq` order: a chunk is the
-next lines whose number is not above the largest still-free number, cut at
-an approximate quantile of `seq` so that it holds about `chunk_lines` lines.
-The chunk is replayed against the bounded table of taken numbers; lines that
-find [k, M] full inside the chunk overflow. Memory on the driver is bounded
-by the number range and the chunk size, not by the feed.
+Seen from the numbers, this is a sweep from the smallest one upwards: each
+number goes to the lowest `seq` among the lines that wait for it, and the others
+wait for the next. Up to the largest order number, only as many lines can be
+placed as there are numbers (900,000 for six digits), however large the feed.
+Which ones is decided in parallel: a line that finds no number among some of the
+lines finds none among all of them either, so every task drops such lines from
+its own share until few enough are left for one sweep. All dropped lines hold
+the numbers beyond the largest order number, in `seq` order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from heapq import heappop, heappush
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from medbuy.operators.orders import distinct_lines
+from medbuy.operators.ranking import numbered
+from medbuy.storage import ensure_checkpoint_dir
 
+_PLACED = "seq long, order_no long, final_order_no long"
 
-class _Slots:
-    """Taken/free numbers of [lo, hi] with a path-compressed "next free" pointer."""
 
-    def __init__(self, lo: int, hi: int):
-        self.lo = lo
-        self.hi = hi
-        size = hi - lo + 2  # one sentinel past hi
-        self.nxt = np.arange(size, dtype=np.int64)
-        self.last_free = hi  # largest free number, lo - 1 when full
+def sweep(seq: np.ndarray, order_no: np.ndarray, last: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the lines that get a number up to `last`, and these numbers."""
+    by_number = np.lexsort((seq, order_no))
+    numbers, lines = order_no[by_number].tolist(), seq[by_number].tolist()
+    waiting: list[tuple[int, int]] = []
+    positions, finals = [], []
+    free = i = 0
+    while i < len(numbers) or waiting:
+        if not waiting:
+            free = numbers[i]
+        while i < len(numbers) and numbers[i] == free:
+            heappush(waiting, (lines[i], i))
+            i += 1
+        if free > last:
+            break
+        positions.append(heappop(waiting)[1])
+        finals.append(free)
+        free += 1
+    return by_number[np.array(positions, np.int64)], np.array(finals, np.int64)
 
-    def _find(self, i: int) -> int:
-        root = i
-        nxt = self.nxt
-        while nxt[root] != root:
-            root = nxt[root]
-        while nxt[i] != root:
-            nxt[i], i = root, nxt[i]
-        return root
 
-    def take(self, k: int) -> int | None:
-        """Number taken by a line with number k, or None when [k, hi] is full."""
-        if k > self.last_free:
-            return None
-        i = self._find(k - self.lo)
-        self.nxt[i] = i + 1
-        number = self.lo + i
-        if number == self.last_free:
-            j = number - 1
-            while j >= self.lo and self.nxt[j - self.lo] != j - self.lo:
-                j -= 1
-            self.last_free = j
-        return number
+def _placed_per_task(lines: DataFrame, last: int) -> DataFrame:
+    """The lines that find a number up to `last` among the lines of their own task."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shares = [(b["seq"].to_numpy(), b["order_no"].to_numpy()) for b in batches]
+        if shares:
+            seq, order_no = (np.concatenate(x) for x in zip(*shares, strict=True))
+            kept, finals = sweep(seq, order_no, last)
+            yield pa.RecordBatch.from_arrays([pa.array(seq[kept]), pa.array(order_no[kept]), pa.array(finals)], names=["seq", "order_no", "final_order_no"])
 
-def _ranked_by_seq(df: DataFrame, buckets: int = 64) -> DataFrame:
-    """Add `rank` 1..n in `seq` order without a single-partition window.
+    return lines.select("seq", "order_no").mapInArrow(run, _PLACED)
 
-    Lines are cut into `seq` ranges at approximate quantiles, numbered inside
-    each range, and shifted by the sizes of the ranges before.
-    """
-    cuts = sorted(set(df.approxQuantile("seq", [i / buckets for i in range(1, buckets)], 0.001)))
-    bucket = F.lit(0)
-    for c in cuts:
-        bucket = bucket + F.when(F.col("seq") > F.lit(c), 1).otherwise(0)
-    keyed = df.withColumn("_range", bucket)
-    numbered = keyed.withColumn("_pos", F.row_number().over(Window.partitionBy("_range").orderBy("seq")))
-    sizes = keyed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
-                           F.lit(0))
-    ).select("_range", "_off")
-    return numbered.join(F.broadcast(offsets), "_range").withColumn(
-        "rank", (F.col("_off") + F.col("_pos")).cast("long")
-    ).drop("_range", "_pos", "_off")
 
+def unique_order_numbers(spark: SparkSession, orders: DataFrame, chunk_lines: int = 4_000_000) -> DataFrame:
+    """One row per distinct line: `seq`, `order_no` and the collision-free `final_order_no`.
 
-def unique_order_numbers(spark: SparkSession, orders: DataFrame, chunk_lines: int = 2_000_000) -> DataFrame:
-    """One row per distinct line: `seq`, `order_no` and the collision-free `final_order_no`."""
-    lines = distinct_lines(orders).select("seq", "order_no").checkpoint()
-    bounds = lines.agg(F.min("order_no").alias("lo"), F.max("order_no").alias("hi"), F.count("*").alias("n")).first()
-    schema = T.StructType([
-        T.StructField("seq", T.LongType()), T.StructField("order_no", T.LongType()),
-        T.StructField("final_order_no", T.LongType()),
-    ])
-    if bounds.n == 0:
-        return spark.createDataFrame([], schema)
-    slots = _Slots(int(bounds.lo), int(bounds.hi))
-    placed_seq: list[np.ndarray] = []
-    placed_no: list[np.ndarray] = []
-    placed_final: list[np.ndarray] = []
-    after = None
-    while slots.last_free >= slots.lo:
-        cand = lines.where(F.col("order_no") <= F.lit(slots.last_free))
-        if after is not None:
-            cand = cand.where(F.col("seq") > F.lit(after))
-        total = cand.count()
-        if total == 0:
-            break
-        if total > chunk_lines:
-            cut = cand.approxQuantile("seq", [chunk_lines / total], 0.0001)[0]
-            cand = cand.where(F.col("seq") <= F.lit(cut))
-        chunk = cand.toPandas().sort_values("seq")
-        seqs = chunk["seq"].to_numpy(dtype=np.int64)
-        nos = chunk["order_no"].to_numpy(dtype=np.int64)
-        finals = np.full(len(seqs), -1, dtype=np.int64)
-        for i, k in enumerate(nos):
-            got = slots.take(int(k))
-            if got is not None:
-                finals[i] = got
-        keep = finals >= 0
-        placed_seq.append(seqs[keep])
-        placed_no.append(nos[keep])
-        placed_final.append(finals[keep])
-        after = int(seqs[-1])
-    if placed_seq:
-        inside = pd.DataFrame({
-            "seq": np.concatenate(placed_seq), "order_no": np.concatenate(placed_no),
-            "final_order_no": np.concatenate(placed_final),
-        })
-    else:
-        inside = pd.DataFrame({"seq": [], "order_no": [], "final_order_no": []}).astype("int64")
-    placed = spark.createDataFrame(inside, schema)
-    overflow = lines.join(placed.select("seq"), "seq", "left_anti")
-    tail = _ranked_by_seq(overflow).select(
-        "seq", "order_no", (F.lit(int(bounds.hi)) + F.col("rank")).cast("long").alias("final_order_no")
-    )
-    return placed.unionByName(tail)
+    A task sweeps about `chunk_lines` lines at a time, or twice the range of order
+    numbers if that is more.
+    """
+    ensure_checkpoint_dir(spark)
+    lines = orders.select("seq", "order_no").distinct().checkpoint()
+    size = lines.agg(F.min("order_no").alias("first"), F.max("order_no").alias("last"), F.count(F.lit(1)).alias("lines")).first()
+    if not size.lines:
+        return spark.createDataFrame([], _PLACED)
+    most = max(chunk_lines, 2 * (size.last - size.first + 1))  # so that each round at least halves the lines
+    left, contenders = size.lines, lines
+    while left > most:
+        contenders = _placed_per_task(contenders.repartition(-(-left // most)), size.last).checkpoint()
+        left = contenders.count()
+    placed = _placed_per_task(contenders.repartition(1), size.last).checkpoint()
+    beyond = numbered(lines.join(placed, "seq", "left_anti"), ["seq"], "place")
+    return placed.unionByName(beyond.select("seq", "order_no", (F.col("place") + size.last).alias("final_order_no")))

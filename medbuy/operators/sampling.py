@@ -2,18 +2,19 @@
 
 Every random value is a hash of (seed, seq, field), so a row's draws depend on
 nothing but its own identity: the same seed gives the same table on any number
-of partitions. A dimension is indexed 0..n-1 without a single-partition
-window: rows are numbered within hash buckets and bucket offsets are added,
-and a fact picks its row by an equi-join on the drawn index.
+of partitions. A dimension is indexed 0..n-1 in parallel, and a fact picks its
+row by an equi-join on the drawn index.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medbuy.operators.ranking import numbered
+
 STATUSES_DRAWN = ["Aceito", "Pendente de Aceite", "Em Aprovação"]
 ORDER_NO_RANGE = (100000, 999999)
 QUANTITY_RANGE = (1, 30)
@@ -25,27 +26,13 @@ def draw(seed: int, seq: Column, field: str, n) -> Column:
     return F.pmod(h, n if isinstance(n, Column) else F.lit(int(n)))
 
 
-def index_rows(dim: DataFrame, order: list[str], buckets: int = 64) -> DataFrame:
+def index_rows(dim: DataFrame, order: list[str]) -> DataFrame:
     """Add `row_idx` 0..n-1, a dense index that depends only on the rows, not on partitioning.
 
-    Rows are spread over `buckets` hash buckets, numbered by `order` inside
-    each, and shifted by the row counts of the buckets before. Only the
-    per-bucket counts (one row per bucket) pass through a global window.
+    Rows are in the order of a small hash and then of the `order` columns.
     """
-    keyed = dim.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(buckets)))
-    numbered = keyed.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)) - 1
-    )
-    counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).select("_bucket", "_offset")
-    return numbered.join(F.broadcast(offsets), "_bucket").select(
-        *dim.columns, (F.col("_offset") + F.col("_pos")).cast("long").alias("row_idx")
-    )
+    keyed = dim.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(64)))
+    return numbered(keyed, ["_bucket", *order], "_number").select(*dim.columns, (F.col("_number") - 1).alias("row_idx"))
 
 
 def _checked_count(dim: DataFrame, what: str) -> Column:
