@@ -16,7 +16,7 @@ from medbuy.operators import _sql as _q
 
 def distinct_lines(orders: DataFrame) -> DataFrame:
     """Keep one copy of each line; redelivered copies share `seq` and are identical."""
-    return orders.dropDuplicates(["seq"])
+    return orders.distinct()
 
 
 def distinct_lines_by_order_no(orders: DataFrame) -> DataFrame:

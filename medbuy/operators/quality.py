@@ -35,29 +35,14 @@ def validation_reasons(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reasons", F.filter(flagged, lambda x: x.isNotNull()))
 
 
-def order_validation(orders: DataFrame) -> DataFrame:
-    """One row per distinct line that breaks at least one rule, with the broken rules."""
-    checked = validation_reasons(distinct_lines(orders))
-    return checked.where(F.size("reasons") > 0).select("seq", "reasons")
-
-
-def split_valid_lines(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean lines, quarantined lines with their `reasons`) of the deduplicated feed."""
-    checked = validation_reasons(distinct_lines(orders))
-    clean = checked.where(F.size("reasons") == 0).drop("reasons")
-    quarantine = checked.where(F.size("reasons") > 0)
-    return clean, quarantine
+def write_validated_lines(orders: DataFrame, path: str) -> None:
+    """Check every distinct line once and write two new tables under `path`.
 
-
-def write_validated_lines(orders: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write passing lines and quarantined lines (with reasons) as two Parquet tables.
-
-    The check runs once: the validated feed is checkpointed to shared storage
-    and both tables are written from it.
+    `valid=true` is the clean feed and `valid=false` the quarantine; `reasons`
+    names the broken rules.
     """
-    checked = validation_reasons(distinct_lines(orders)).checkpoint()
-    checked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(clean_path)
-    checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
+    checked = validation_reasons(distinct_lines(orders))
+    checked.withColumn("valid", F.size("reasons") == 0).write.partitionBy("valid").parquet(path)
 
 
 def tax_id_masking(orders: DataFrame, sheet: DataFrame, establishments: DataFrame) -> DataFrame:

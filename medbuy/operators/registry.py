@@ -142,6 +142,7 @@ def current_establishments(establishments: DataFrame) -> DataFrame:
 
 
 ADDRESS_COLUMNS = ["id_municipio", "cep", "numero", "logradouro", "bairro"]
+HISTORY_COLUMNS = ["cnpj", "valid_from", "valid_to", *ADDRESS_COLUMNS, "is_current"]
 
 
 def establishment_address_history(establishments: DataFrame) -> DataFrame:
@@ -172,6 +173,16 @@ def establishment_address_history(establishments: DataFrame) -> DataFrame:
     )
 
 
+def merged_address_history(history: DataFrame, listing: DataFrame) -> DataFrame:
+    """The history after a later year's listing, from the history and that listing alone.
+
+    The first year of each period stands for all its years, as listings without a
+    change add no period. A new address closes the current period and opens one.
+    """
+    starts = history.select("cnpj", F.col("valid_from").alias("ano"), *ADDRESS_COLUMNS)
+    return establishment_address_history(starts.unionByName(listing.select("cnpj", "ano", *ADDRESS_COLUMNS)))
+
+
 # Reference SQL (DuckDB) stating what the registry queries return -------------
 
 _GEO = """m.nome AS municipio, m.nome_mesorregiao AS zona, m.nome_regiao AS regiao, m.sigla_uf,

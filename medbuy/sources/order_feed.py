@@ -1,15 +1,19 @@
 """Reader of the order feed delivered as delimited text files.
 
 Each file has a header line and one ';'-separated line per order line, in
-the declared column order; null is an empty field. Lines are read as text
-with their file and line number, split, and typed with `try_cast`-style
-parsing, so a malformed line never fails the job: it is routed to a
-quarantine table with its file, line number and raw text.
+the declared column order; null is an empty field. Lines are read as text and
+typed with `try_cast`-style parsing, so a malformed line never fails the job: it
+goes to a quarantine table with its file, line number and raw text.
+
+Large files are read in splits by several tasks. A split knows its lines by
+their place in it only, so each one is summed up in a row with its number of
+lines and its malformed ones; adding up the lines of the splits before it in the
+file gives exact line numbers. Well-formed lines need no number.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from medbuy.schemas import PURCHASE_ORDERS
@@ -38,47 +42,44 @@ def _typed(fields):
     return out, bad
 
 
-def parse_feed_lines(lines: DataFrame, sep: str = ";") -> tuple[DataFrame, DataFrame]:
-    """Split numbered text lines (`src_file`, `line_no`, `raw`) into (typed rows, quarantine).
+def parse_feed_lines(lines: DataFrame, sep: str = ";") -> DataFrame:
+    """Add the typed columns and `malformed` to text lines in a `raw` column.
 
-    Header lines (`line_no` 1) are skipped. A line is malformed when it has
-    the wrong number of fields or a numeric, date or time field that does not
-    parse.
+    A line is malformed when it has the wrong number of fields, as blank lines
+    do, or a numeric, date or time field that does not parse.
     """
-    body = lines.where(F.col("line_no") > 1)
     fields = F.split(F.col("raw"), sep, -1)
     typed, bad = _typed(fields)
-    malformed = (F.size(fields) != len(FEED_COLUMNS))
+    malformed = F.size(fields) != len(FEED_COLUMNS)
     for b in bad:
         malformed = malformed | F.coalesce(b, F.lit(False))
-    checked = body.select("src_file", "line_no", "raw", malformed.alias("malformed"), *typed)
-    good = checked.where(~F.col("malformed")).select(*FEED_COLUMNS)
-    quarantine = checked.where(F.col("malformed")).select("src_file", "line_no", "raw")
-    return good, quarantine
+    return lines.select(*lines.columns, malformed.alias("malformed"), *typed)
 
 
-def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file in `folder` with its file name and 1-based line number.
+def read_order_feed(spark: SparkSession, folder: str, sep: str = ";") -> tuple[DataFrame, DataFrame]:
+    """Read the feed files in `folder` into (typed order lines, quarantined lines).
 
-    Files are read whole, one per task, so line numbers are exact.
+    The quarantine has `src_file`, `line_no` (from 1, the header's) and `raw`. A
+    first line that does not name the declared columns is quarantined too.
     """
-    files = spark.read.text(folder, wholetext=True).select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("src_file"), "value"
+    text = spark.read.option("lineSep", "\n").text(folder).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"), F.regexp_replace("value", "\r$", "").alias("raw"),
     )
-    exploded = files.select("src_file", F.posexplode(F.split("value", "\n")).alias("pos", "raw"))
-    return exploded.where(F.col("raw") != "").select(
-        "src_file", (F.col("pos") + 1).cast("long").alias("line_no"), F.regexp_replace("raw", "\r$", "").alias("raw")
+    lines = parse_feed_lines(text, sep)
+    splits = lines.groupBy("path", "split").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("place").alias("first"), F.collect_list(F.when(F.col("malformed"), F.struct("place", "raw"))).alias("bad")
     )
-
-
-def read_order_feed(spark: SparkSession, folder: str, sep: str = ";") -> tuple[DataFrame, DataFrame]:
-    """Read the feed files in `folder` into (typed order lines, quarantined lines)."""
-    return parse_feed_lines(numbered_lines(spark, folder), sep)
-
-
-def write_order_feed(good: DataFrame, quarantine: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Write the typed feed and the quarantine as Parquet tables."""
-    good.write.mode("overwrite").parquet(table_path)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
-
-
+    before = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = splits.withColumn("before", F.coalesce(F.sum("lines").over(before), F.lit(0))).select("path", "before", "first", F.explode("bad").alias("line"))
+    quarantine = numbered.select(
+        F.element_at(F.split("path", "/"), -1).alias("src_file"), (F.col("before") + F.col("line.place") - F.col("first") + 1).alias("line_no"), "line.raw"
+    ).where((F.col("line_no") > 1) | (F.col("raw") != sep.join(FEED_COLUMNS)))
+    return lines.where(~F.col("malformed")).select(*FEED_COLUMNS), quarantine
+
+
+def write_order_feed(spark: SparkSession, folder: str, table_path: str, quarantine_path: str, sep: str = ";") -> None:
+    """Read the feed files in `folder` and write the typed feed and the quarantine as new Parquet tables."""
+    good, quarantine = read_order_feed(spark, folder, sep)
+    good.write.parquet(table_path)
+    quarantine.write.parquet(quarantine_path)

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from medbuy.functions.text import canonical_status
 from medbuy.operators import orders as ords
+from medbuy.operators import registry
 from medbuy.operators.pricing import unit_price
 from medbuy.plans import batch
 from medbuy.plans import inputs as src
-from medbuy.storage import work_dir
-from medbuy.streaming import monthly, tables
+from medbuy.plans import queries as q
+from medbuy.storage import read_entries, work_dir
+from medbuy.streaming import addresses, monthly, priced, tables
 
 
 def rows(spark, path):
@@ -56,6 +58,30 @@ def test_monthly_table_equals_the_distinct_feed(spark, odd_dir):
     assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()
 
 
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_address_history_merged_year_by_year(spark, small_dir, odd_dir, which):
+    listings = src.establishments(spark, small_dir if which == "small" else odd_dir)
+    path = work_dir(spark, "addresses-test")
+    years = sorted(r.ano for r in listings.select("ano").distinct().collect())
+    for year in years:
+        for _ in range(1 + (year == years[-1])):  # merging the latest year again changes nothing
+            addresses.merge_listing(spark, listings.where(F.col("ano") == year), path, buckets=3)
+        so_far = registry.establishment_address_history(listings.where(F.col("ano") <= year))
+        merged = addresses.read_history(spark, path)
+        assert merged.exceptAll(so_far).isEmpty() and so_far.exceptAll(merged).isEmpty()
+
+
+def test_priced_batches_are_only_appended(spark, small_dir):
+    feed, path = src.orders(spark, small_dir).distinct(), work_dir(spark, "priced-test")
+    hospitals, catalog = src.hospitals(spark, small_dir), src.catalog(spark, small_dir)
+    for batch in (0, 1, 1, 2):  # late lines come last; the second batch runs twice, as after a stop
+        priced.append_priced(spark, feed.where(2 - F.col("seq") % 3 == batch), batch, hospitals, catalog, path)
+    log = read_entries(spark, f"{path}/log", "version long, part string, run string")
+    assert sorted(r.part for r in log.collect()) == ["0", "1", "1", "2"]
+    got, expected = priced.read_priced(spark, path), q.priced_orders(spark, small_dir)
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
 def test_strict_run_writes_only_clean_input(spark, small_dir):
     out = work_dir(spark, "strict-test")
     got = {r["check"]: r for r in batch.strict_procurement_run(spark, small_dir, out).collect()}
