@@ -10,9 +10,6 @@ from medbuy.functions.prices import (
     clean_price,
     is_bad_price,
     parse_price_cells,
-    parse_unstarred,
-    row_mean,
-    unstarred_text,
 )
 from medbuy.functions.rates import annual_rate, regional_rate
 from medbuy.functions.tax_ids import (
@@ -43,11 +40,8 @@ __all__ = [
     "is_cancelled_loose",
     "mask_tax_id",
     "parse_price_cells",
-    "parse_unstarred",
     "regional_rate",
-    "row_mean",
     "strip_spaces",
     "strip_tax_id_punctuation",
     "tax_id_digits",
-    "unstarred_text",
 ]

@@ -22,25 +22,6 @@ def _unstarred(c: Column) -> Column:
     return strip_spaces(F.translate(c, "*", ""))
 
 
-def unstarred_text(c: Column) -> Column:
-    """A price cell with every '*' deleted and surrounding white space stripped."""
-    return _unstarred(c)
-
-
-def parse_unstarred(text: Column, raw: Column, strict: bool = False, name: str = "price") -> Column:
-    """Read unstarred price text as a double; see `clean_price`.
-
-    Taking the unstarred text as an input column lets a projection compute it
-    once per cell and reuse it for the test, the cast and the error message.
-    """
-    value = F.when(text.rlike(_PLAIN_DECIMAL), text.cast("double"))
-    if strict:
-        bad = raw.isNotNull() & ~text.rlike(_PLAIN_DECIMAL)
-        message = F.concat(F.lit(f"unreadable {name} cell: '"), raw, F.lit("'"))
-        value = F.when(bad, F.raise_error(message).cast("double")).otherwise(value)
-    return value
-
-
 def is_bad_price(c: Column) -> Column:
     """True for a non-null cell that does not read as a number; null cells are fine."""
     return F.when(c.isNull(), F.lit(False)).otherwise(~_unstarred(c).rlike(_PLAIN_DECIMAL))
@@ -60,21 +41,6 @@ def clean_price(c: Column, strict: bool = False, name: str = "price") -> Column:
     return value
 
 
-def row_mean(cols: Sequence[Column]) -> Column:
-    """Mean across the given columns of one row, skipping nulls; null when all are null.
-
-    Values are added as doubles from left to right.
-    """
-    total = None
-    count = None
-    for c in cols:
-        term = F.coalesce(c, F.lit(0.0))
-        seen = F.when(c.isNotNull(), F.lit(1)).otherwise(F.lit(0))
-        total = term if total is None else total + term
-        count = seen if count is None else count + seen
-    return F.when(count > 0, total / count)
-
-
 def parse_price_cells(names: Sequence[str], strict: bool = False) -> Column:
     """The named price cells of a row read as one array of doubles, in order.
 

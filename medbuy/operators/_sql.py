@@ -106,3 +106,20 @@ renumbered AS (
     CASE WHEN status = 'Cancelado' THEN 0.0 ELSE quantity * unit_price END AS total_price
   FROM priced_raw
 )"""
+
+# Lines with cleaned keys (k), and the region of each hospital by its current registry record (hosp).
+CLEANED_LINES_CTE = f"""cur AS (
+  SELECT *, row_number() OVER (PARTITION BY cnpj ORDER BY ano DESC, razao_social NULLS FIRST,
+    cnae_2_primaria NULLS FIRST, id_municipio NULLS FIRST, cep NULLS FIRST, numero NULLS FIRST,
+    logradouro NULLS FIRST, bairro NULLS FIRST) AS rn
+  FROM (SELECT DISTINCT * FROM establishments)
+), hosp AS (
+  SELECT c.cnpj, m.nome_regiao AS regiao FROM cur c LEFT JOIN municipalities m ON c.id_municipio = m.id_municipio
+  WHERE c.rn = 1 AND starts_with(c.cnae_2_primaria, '86')
+), k AS (
+  SELECT seq, regexp_replace(cnpj, '[^0-9]', '', 'g') AS cnpj, {strip('ean')} AS ean,
+    CASE lower(nfc_normalize({strip('status')})) WHEN 'aceito' THEN 'Aceito'
+      WHEN 'pendente de aceite' THEN 'Pendente de Aceite' WHEN 'em aprovação' THEN 'Em Aprovação'
+      WHEN 'cancelado' THEN 'Cancelado' END AS canonical_status,
+    quantity, order_date, strategy FROM lines
+)"""

@@ -115,34 +115,27 @@ def price_cell_problems(sheet: DataFrame) -> DataFrame:
     )
 
 
-def catalog_by_barcode(sheet: DataFrame) -> DataFrame:
+def catalog_by_barcode(sheet: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One current catalog row per barcode, so orders can be priced without fan-out.
 
     Barcodes are stripped of surrounding white space and must be 13 ASCII
     digits. The kept row has the latest `sheet_date`, then the greatest
     `src_file` and `src_row`; `listings` counts the barcode's catalog rows.
+    `extra` adds further catalog columns of the kept row.
     """
     rows = product_catalog(sheet, extra=["sheet_date", "ggrem_code"]).select(
         barcode(F.col("ean")).alias("ean"), "ggrem_code", "sheet_date", "src_file", "src_row",
-        "substance", "avg_price",
+        "substance", "avg_price", *extra,
     ).where(F.col("ean").isNotNull())
     latest = F.max_by(
-        F.struct("ggrem_code", "sheet_date", "src_file", "src_row", "substance", "avg_price"),
+        F.struct("ggrem_code", "sheet_date", "src_file", "src_row", "substance", "avg_price", *extra),
         F.struct("sheet_date", "src_file", "src_row"),
     )
     return (
         rows.groupBy("ean")
         .agg(latest.alias("r"), F.count(F.lit(1)).alias("listings"))
         .select("ean", "r.ggrem_code", "r.sheet_date", "r.src_file", "r.src_row", "r.substance",
-                "r.avg_price", "listings")
-    )
-
-
-def latest_rows_by(prices: DataFrame, key: str, order: list[str], cols: list[str]) -> DataFrame:
-    """Per `key`, the row with the greatest `order` tuple, plus how many rows it had."""
-    latest = F.max_by(F.struct(*cols), F.struct(*order))
-    return prices.groupBy(key).agg(latest.alias("r"), F.count(F.lit(1)).alias("listings")).select(
-        key, *[F.col(f"r.{c}").alias(c) for c in cols], "listings"
+                "r.avg_price", "listings", *[F.col(f"r.{c}").alias(c) for c in extra])
     )
 
 

@@ -17,7 +17,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medbuy.functions import annual_rate, mask_tax_id, regional_rate
+from medbuy.functions import annual_rate, canonical_status, mask_tax_id, regional_rate, strip_spaces, tax_id_digits
 from medbuy.operators.joins import left_join_null_safe
 from medbuy.operators.orders import distinct_lines, distinct_lines_by_order_no, renumber_repeats
 from medbuy.schemas import ANNUAL_ADJUSTMENT_RATES, CANCELLED, ORDER_COLUMNS, REGIONAL_TAX_RATES
@@ -172,6 +172,24 @@ SELECT seq, ean, status FROM lines l
 WHERE NOT EXISTS (SELECT 1 FROM catalog c WHERE c.ean IS NOT DISTINCT FROM l.ean)"""
 
 
+def cleaned_lines(orders: DataFrame) -> DataFrame:
+    """Distinct lines with the buyer's id in digits, the barcode stripped and the canonical status."""
+    return orders.select(
+        "seq",
+        tax_id_digits(F.col("cnpj")).alias("cnpj"),
+        strip_spaces(F.col("ean")).alias("ean"),
+        canonical_status(F.col("status")).alias("canonical_status"),
+        "quantity", "order_date", "strategy",
+    ).distinct()
+
+
+def hospital_regions(current: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """(cnpj, regiao) of each hospital in a registry with one record per tax id."""
+    geography = municipalities.select("id_municipio", F.col("nome_regiao").alias("regiao"))
+    hospitals = current.where(F.col("cnae_2_primaria").startswith("86")).select("cnpj", "id_municipio")
+    return hospitals.join(geography, "id_municipio", "left").select("cnpj", "regiao")
+
+
 def priced_one_per_line(
     lines: DataFrame,
     numbers: DataFrame,
@@ -189,20 +207,8 @@ def priced_one_per_line(
     are not inflated. Keeps helper columns `matched_hospital` and
     `matched_product` for the unpriced-line report.
     """
-    from medbuy.functions import canonical_status, strip_spaces, tax_id_digits
-
-    keyed = lines.select(
-        "seq",
-        tax_id_digits(F.col("cnpj")).alias("cnpj"),
-        strip_spaces(F.col("ean")).alias("ean"),
-        canonical_status(F.col("status")).alias("canonical_status"),
-        "quantity", "order_date", "strategy",
-    ).join(numbers.select("seq", F.col("final_order_no").alias("order_no")), "seq")
-    hosp = current.where(F.col("cnae_2_primaria").startswith("86")).select(
-        F.col("cnpj").alias("h_cnpj"), F.col("id_municipio").alias("h_mun")
-    )
-    geo = municipalities.select(F.col("id_municipio").alias("g_mun"), F.col("nome_regiao").alias("regiao"))
-    hosp = hosp.join(geo, hosp.h_mun == geo.g_mun, "left").select("h_cnpj", "regiao")
+    keyed = cleaned_lines(lines).join(numbers.select("seq", F.col("final_order_no").alias("order_no")), "seq")
+    hosp = hospital_regions(current, municipalities).withColumnRenamed("cnpj", "h_cnpj")
     prod = barcodes.select(F.col("ean").alias("p_ean"), "avg_price")
     out = keyed.join(hosp, keyed.cnpj == hosp.h_cnpj, "left").join(prod, keyed.ean == prod.p_ean, "left")
     price = unit_price(F.col("avg_price"), F.col("regiao"), F.col("order_date"), regional_rates, annual_rates)
@@ -236,24 +242,9 @@ def unpriced_line_counts(
 
 # All columns of the one-price-per-line table except the collision-free order
 # number, which is sequential by nature and checked against a replay instead.
-PRICED_ONE_PER_LINE_EXCEPT_NUMBER_SQL = f"""WITH {_q.CATALOG_CTE}, {_q.LINES_CTE},
-cur AS (
-  SELECT *, row_number() OVER (PARTITION BY cnpj ORDER BY ano DESC, razao_social NULLS FIRST,
-    cnae_2_primaria NULLS FIRST, id_municipio NULLS FIRST, cep NULLS FIRST, numero NULLS FIRST,
-    logradouro NULLS FIRST, bairro NULLS FIRST) AS rn
-  FROM (SELECT DISTINCT * FROM establishments)
-), hosp AS (
-  SELECT c.cnpj, m.nome_regiao AS regiao FROM cur c LEFT JOIN municipalities m ON c.id_municipio = m.id_municipio
-  WHERE c.rn = 1 AND starts_with(c.cnae_2_primaria, '86')
-), bc AS (
+PRICED_ONE_PER_LINE_EXCEPT_NUMBER_SQL = f"""WITH {_q.CATALOG_CTE}, {_q.LINES_CTE}, {_q.CLEANED_LINES_CTE}, bc AS (
   SELECT *, row_number() OVER (PARTITION BY b ORDER BY sheet_date DESC, src_file DESC, src_row DESC) AS rn
   FROM (SELECT *, {_q.strip('ean')} AS b FROM catalog) WHERE regexp_full_match(b, '[0-9]{{13}}')
-), k AS (
-  SELECT seq, regexp_replace(cnpj, '[^0-9]', '', 'g') AS cnpj, {_q.strip('ean')} AS ean,
-    CASE lower(nfc_normalize({_q.strip('status')})) WHEN 'aceito' THEN 'Aceito'
-      WHEN 'pendente de aceite' THEN 'Pendente de Aceite' WHEN 'em aprovação' THEN 'Em Aprovação'
-      WHEN 'cancelado' THEN 'Cancelado' END AS canonical_status,
-    quantity, order_date, strategy FROM lines
 ), p AS (
   SELECT k.*, h.regiao,
     bc.avg_price * (1 + {_q.regional_rate('h.regiao')}) * (1 + {_q.annual_rate('k.order_date')}) AS unit_price

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from medbuy.operators import catalog as cat
 from medbuy.operators import orders as ords
 from medbuy.operators import analytics, history, pricing, quality, registry, reports
-from medbuy.operators import graph, models, numbering, profile, sampling
+from medbuy.operators import equivalents, graph, models, numbering, price_in_force, profile, sampling
 from medbuy.plans import batch
 from medbuy.plans import inputs as src
 from medbuy.storage import work_dir
 from medbuy.sources.tables import scan_registry as _scan_registry
 from medbuy.sources.tables import table_path
+from medbuy.streaming import addresses, releases
 
 
 # Catalog and price list -----------------------------------------------------
@@ -119,7 +120,8 @@ def current_establishments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def establishment_address_history(spark: SparkSession, folder: str) -> DataFrame:
-    return registry.establishment_address_history(src.establishments(spark, folder))
+    """The address history, built by merging one yearly listing after the other into a new table."""
+    return addresses.merge_listings(spark, src.establishments(spark, folder), work_dir(spark, "address-history"))
 
 
 # Order feed ------------------------------------------------------------------
@@ -315,7 +317,10 @@ def lines_without_rate(spark: SparkSession, folder: str) -> DataFrame:
 # Quality, history and analytics ----------------------------------------------
 
 def order_validation(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.order_validation(src.orders(spark, folder))
+    """Write the valid lines and the others as tables under the checkpoint folder; the others' reasons."""
+    tables = work_dir(spark, "validated-orders")
+    quality.write_validated_lines(src.orders(spark, folder), tables)
+    return spark.read.parquet(tables).where("not valid").select("seq", "reasons")
 
 
 def tax_id_masking(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,8 +337,6 @@ def chained_price_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_product_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The current price table, built by one upsert of every release into a new table."""
-    from medbuy.streaming import releases
-
     base = work_dir(spark, "latest-prices")
     prices = cat.price_list(src.sheet(spark, folder))
     releases.merge_release(spark, prices, f"{base}/current", f"{base}/listings")
@@ -397,7 +400,7 @@ def priced_lines_with_match_flags(spark: SparkSession, folder: str) -> DataFrame
     """Priced lines with the match flags used to explain unpriced lines."""
     orders = src.orders(spark, folder)
     return pricing.priced_one_per_line(
-        ords.distinct_lines(orders),
+        orders,
         numbering.unique_order_numbers(spark, orders),
         registry.current_establishments(src.establishments(spark, folder)),
         src.municipalities(spark, folder),
@@ -405,6 +408,27 @@ def priced_lines_with_match_flags(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
+def orders_at_price_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order line at the price listed on its order day."""
+    return price_in_force.orders_at_price_in_force(
+        src.orders(spark, folder),
+        registry.current_establishments(src.establishments(spark, folder)),
+        src.municipalities(spark, folder),
+        src.catalog(spark, folder, extra=["sheet_date", "ggrem_code"]),
+    )
+
+
+def spend_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each hospital's change in spend from 2023 to 2024 comes from volume and from prices."""
+    return price_in_force.spend_change_drivers(orders_at_price_in_force(spark, folder))
+
+
+def cheapest_equivalents(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend per ordered product, next to that on its cheapest equivalent."""
+    products = cat.catalog_by_barcode(src.sheet(spark, folder), extra=("presentation",))
+    return equivalents.cheapest_equivalents(src.orders(spark, folder), products)
+
+
 def product_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return graph.product_identity_clusters(src.sheet(spark, folder))
 

@@ -16,7 +16,7 @@ from medbuy.functions import (
     company_root,
     is_bad_price,
     mask_tax_id,
-    row_mean,
+    array_mean,
     strip_tax_id_punctuation,
 )
 from medbuy.operators import catalog as cat
@@ -70,7 +70,7 @@ def test_row_mean(spark):
     vals = [10.0] * 8 + [25.0] * 7
     df = spark.createDataFrame([tuple(vals), tuple([None] + vals[1:]), tuple([None] * 15)],
                                ", ".join(f"{c} double" for c in PRICE_COLUMNS))
-    got = [r[0] for r in df.select(row_mean([F.col(c) for c in PRICE_COLUMNS])).collect()]
+    got = [r[0] for r in df.select(array_mean(F.array(*PRICE_COLUMNS))).collect()]
     assert got[0] == pytest.approx(17.0) and got[1] == pytest.approx(17.5) and got[2] is None
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from medbuy.operators import profile
-from medbuy.operators import analytics, catalog, history, orders, pricing, quality, registry, reports
+from medbuy.operators import analytics, catalog, equivalents, history, orders, price_in_force, pricing, quality, registry, reports
 from medbuy.plans import queries as q
 from tests.oracle import assert_same, duck
 
@@ -54,6 +54,9 @@ CASES.update({
     "heavy_hitter_products_approx": (q.heavy_hitter_products_approx, analytics.HEAVY_HITTER_PRODUCTS_APPROX_SQL),
     "price_anomaly_lines": (q.price_anomaly_lines, analytics.PRICE_ANOMALY_LINES_SQL),
     "price_ceiling_breach": (q.price_ceiling_breach, analytics.PRICE_CEILING_BREACH_SQL),
+    "orders_at_price_in_force": (q.orders_at_price_in_force, price_in_force.ORDERS_AT_PRICE_IN_FORCE_SQL),
+    "spend_change_drivers": (q.spend_change_drivers, price_in_force.SPEND_CHANGE_DRIVERS_SQL),
+    "cheapest_equivalents": (q.cheapest_equivalents, equivalents.CHEAPEST_EQUIVALENTS_SQL),
     "monthly_demand_trend": (q.monthly_demand_trend, analytics.MONTHLY_DEMAND_TREND_SQL),
 })
 CASES.update({name: (getattr(q, name), sql) for name, sql in reports.REFERENCE_SQL.items()})
