@@ -44,6 +44,28 @@ def test_exact_copies(spark, small_dir):
     assert [r.doc_id for r in again] == [5 * 10**6]
 
 
+def test_index_reopens_with_its_own_buckets(spark):
+    path = shared_folder(spark, "index")
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.col("id") % 200).alias("text"))
+    first = DigestIndex(spark, path, buckets=8)
+    assert first.add(docs).where("kept").count() == 200
+    spark.sql(f"DROP TABLE {first.table}")  # another session doesn't know the table; its files stay
+    again = DigestIndex(spark, path, buckets=3)
+    assert again.buckets == 8 and again.entries().count() == 200
+    assert again.add(docs).where("kept").count() == 0 and again.new_rows(docs).count() == 0
+    assert again.entries().count() == 200
+
+
+def test_named_batch_runs_again_without_losing_rows(spark):
+    index = DigestIndex(spark, shared_folder(spark, "index"))
+    old, new = (spark.createDataFrame([(i, f"text {i % 7}") for i in rows], "doc_id long, text string") for rows in (range(3), range(10, 30)))
+    index.add(old, batch="old")
+    runs = [sorted(map(tuple, index.add(new, batch="new").collect())) for _ in range(2)]
+    assert runs[0] == runs[1] and sum(r[3] for r in runs[0]) == 4
+    assert sorted(index.new_rows(new, batch="new").select("doc_id").collect()) == sorted((r[0],) for r in runs[0] if r[3])
+    assert index.entries().count() == 7 and index.add(new, batch="later").where("kept").count() == 0
+
+
 def test_new_rows_keep_their_columns(spark):
     docs = odd_documents(spark)
     got = DigestIndex(spark, shared_folder(spark, "index")).new_rows(docs)
