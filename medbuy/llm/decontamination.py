@@ -4,9 +4,10 @@ An item is found in a document when the document holds a given share of the item
 shingles. The search is built from SQL functions alone:
 
 1. Items are partitioned by the number of their shingles, a factor of two to a partition. An item's
-   sketch is its k smallest shingle hashes, where k is one more than the number of shingles that
-   the largest item of its partition may miss. A document that contains enough of an item therefore
-   contains at least one member of its sketch, whatever the document's length.
+   sketch has k shingles, where k is one more than the number that the largest item of its partition
+   may miss. A document that contains enough of an item therefore contains at least one member of its
+   sketch, whatever the document's length. The sketch takes the shingles that the fewest items share,
+   smallest hashes first, so a phrase common to many items doesn't make each of them a candidate.
 2. Every shingle of every document is looked up in the sketches. This gives candidate pairs.
 3. Candidates are confirmed by counting all shared shingles on the full sets.
 
@@ -46,11 +47,16 @@ def shingle_hashes(text: Column) -> Column:
 
 def item_sketches(items: DataFrame, percent: int, id_column: str = "item_id", text_column: str = "text") -> DataFrame:
     """(item_id, shingle hashes, n_shingles, sketch) of each item that has words."""
-    sets = items.select(
-        F.col(id_column).alias("item_id"), F.array_sort(F.array_distinct(shingle_hashes(F.col(text_column)))).alias("shingles")).withColumn("n_shingles", F.size("shingles")).where("n_shingles > 0").distinct()
+    sets = staged(items.select(F.col(id_column).alias("item_id"), F.array_sort(F.array_distinct(shingle_hashes(F.col(text_column)))).alias("shingles"))
+                  .where(F.size("shingles") > 0).distinct(), "item-shingles")
+    single = sets.select("item_id", F.xxhash64("shingles").alias("set_key"), F.explode("shingles").alias("shingle"))
+    holders = single.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
+    rarest = F.array_sort(F.collect_list(F.struct("holders", "shingle")))
+    ranked = single.join(holders, "shingle").groupBy("item_id", "set_key").agg(F.transform(rarest, lambda s: s["shingle"]).alias("ranked"))
     largest = F.pow(F.lit(2), F.floor(F.log2("n_shingles")) + 1) - 1
     may_miss = F.floor(largest * (100 - percent) / 100).cast("int")
-    return sets.withColumn("sketch", F.slice("shingles", F.lit(1), may_miss + 1))
+    return ranked.select("item_id", F.array_sort("ranked").alias("shingles"), F.size("ranked").alias("n_shingles"), "ranked").select(
+        "item_id", "shingles", "n_shingles", F.slice("ranked", F.lit(1), may_miss + 1).alias("sketch"))
 
 
 def contained_items(docs: DataFrame, items: DataFrame, percent: int = 80, id_column: str = "doc_id", text_column: str = "text",

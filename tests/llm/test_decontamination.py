@@ -1,7 +1,9 @@
 import random
 import re
 
-from medbuy.llm.decontamination import contained_items, without_contained_items
+from pyspark.sql import functions as F
+
+from medbuy.llm.decontamination import contained_items, item_sketches, shingle_hashes, without_contained_items
 from tests.llm.texts import no_documents, odd_documents, prose
 
 
@@ -37,6 +39,17 @@ def test_same_as_all_pairs(spark):
     assert sorted(((r.doc_id, r.item_id, r.n_shared, r.n_shingles) for r in got), key=str) == expected(docs, items)
 
 
+def test_items_with_one_opening_give_few_candidates(spark):
+    rng = random.Random(8)
+    opening = " ".join(prose(rng, 8))
+    items = spark.createDataFrame([(i, f"{opening} {' '.join(prose(rng, 12))}") for i in range(100)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"{opening} {' '.join(prose(rng, 30))}") for i in range(100)], "doc_id long, text string")
+    sketches = item_sketches(items, 80).select("item_id", F.explode("sketch").alias("shingle"))
+    assert docs.select("doc_id", F.explode(shingle_hashes(F.col("text"))).alias("shingle")).join(sketches, "shingle").count() < 20
+    assert contained_items(docs, items).count() == 0
+    assert contained_items(docs.union(items.limit(1)), items).count() == 1
+
+
 def test_odd_rows(spark):
     items = spark.createDataFrame([(1, None), (2, " "), (3, "one two three four five"), (3, "one two three four five"), (None, "a row without an id")], "item_id long, text string")
     got = contained_items(odd_documents(spark), items).select("doc_id", "item_id").collect()
