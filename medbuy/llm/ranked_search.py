@@ -35,6 +35,7 @@ from medbuy.llm.words import LOWER, byte_hashes, row_slices, text_bytes
 ITEM_BYTES = 1 << 17  # text of the items that are searched for together
 SEGMENT_CELLS = 1 << 22  # documents times terms of a segment
 SAMPLE_SHARE = 1 / 32
+_NO_ID = np.iinfo(np.int64).max  # sorts null ids last
 _TERM = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
@@ -92,13 +93,13 @@ def search_segment(matrix: np.ndarray, weights: np.ndarray, least: np.ndarray) -
     """(item, row, score) of every row of `matrix` (documents x terms) that scores `least[item]` or more.
 
     `weights` is terms x items. All values are whole numbers below 2**53 even when added up, so floating
-    point is exact. A row may be returned more than once.
+    point is exact.
     """
     spread = np.argsort(-np.count_nonzero(matrix, axis=0), kind="stable")  # long posting lists are left out first
     reach = np.empty_like(weights)
     reach[spread] = np.cumsum(weights[spread] * matrix.max(0)[spread, None], axis=0)
     needed = (weights > 0) & (reach >= least)
-    items, rows, scores = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0)]
+    cells, scores = [np.zeros(0, int)], [np.zeros(0)]
     for term in np.flatnonzero(needed.any(1)):
         posting, wanted = np.flatnonzero(matrix[:, term]), np.flatnonzero(needed[term])
         if not len(posting):
@@ -112,10 +113,16 @@ def search_segment(matrix: np.ndarray, weights: np.ndarray, least: np.ndarray) -
         order, kept = order[kept.any(1)], kept[kept.any(1)]
         found = vectors[order] @ factors
         row, item = np.nonzero(kept & (found >= least[wanted]))
-        items.append(wanted[item])
-        rows.append(posting[order[row]])
+        cells.append(wanted[item] * len(matrix) + posting[order[row]])
         scores.append(found[row, item])
-    return np.concatenate(items), np.concatenate(rows), np.concatenate(scores)
+    cell, first = np.unique(np.concatenate(cells), return_index=True)  # several terms may lead to one document
+    return cell // len(matrix), cell % len(matrix), np.concatenate(scores)[first]
+
+
+def reached(matrix: np.ndarray, weights: np.ndarray, best: int) -> np.ndarray:
+    """For each item, a score that `best` of the first rows reach."""
+    scores = matrix[: 8 * best] @ weights
+    return np.sort(scores, axis=0)[-best] if len(scores) >= best else np.zeros(weights.shape[1])
 
 
 def _search(vectors: DataFrame, weights: np.ndarray, least: np.ndarray, best: int, n_docs: int, all_terms: int) -> DataFrame:
@@ -130,25 +137,23 @@ def _search(vectors: DataFrame, weights: np.ndarray, least: np.ndarray, best: in
             matrix = np.zeros((part.num_rows, len(weights)))
             matrix[np.repeat(np.arange(part.num_rows), sizes), part["terms"].flatten().to_numpy()] = impacts(counts, lengths, n_docs, all_terms)
             ids = part["doc_id"]
-            yield np.where(ids.is_null(), np.iinfo(np.int64).max, ids.fill_null(0)), matrix
+            yield ids.fill_null(_NO_ID).to_numpy(), matrix
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bound = least.copy()
-        found = np.zeros(0, [("item", int), ("score", int), ("doc_id", np.int64), ("place", int)])
-        place = 0  # of the segment's first document, so that repeated ids stay apart
+        item, ids, score = np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0)
         for batch in batches:
-            for ids, matrix in segments(batch):
-                item, row, score = search_segment(matrix, weights, bound)
-                new = np.empty(len(item), found.dtype)
-                new["item"], new["score"], new["doc_id"], new["place"] = item, -score, ids[row], place + row
-                found = np.unique(np.concatenate([found, new]))  # by item, falling score and rising id
-                rank = np.arange(len(found)) - np.searchsorted(found["item"], found["item"])
-                found = found[rank < best]
-                last = found[rank[rank < best] == best - 1]
-                bound[last["item"]] = np.maximum(bound[last["item"]], -last["score"])
-                place += len(ids)
-        none = found["doc_id"] == np.iinfo(np.int64).max
-        yield pa.RecordBatch.from_arrays([pa.array(found["item"].copy()), pa.array(found["doc_id"].copy(), mask=none), pa.array(-found["score"])], names=["item", "doc_id", "score"])
+            for own_ids, matrix in segments(batch):
+                bound = np.maximum(bound, reached(matrix, weights, best))
+                own_item, row, own_score = search_segment(matrix, weights, bound)
+                item, ids, score = np.concatenate([item, own_item]), np.concatenate([ids, own_ids[row]]), np.concatenate([score, own_score])
+                order = np.lexsort((ids, -score, item))
+                item, ids, score = item[order], ids[order], score[order]
+                rank = np.arange(len(item)) - np.searchsorted(item, item)
+                last = rank == best - 1
+                bound[item[last]] = np.maximum(bound[item[last]], score[last])
+                item, ids, score = (x[rank < best] for x in (item, ids, score))
+        yield pa.RecordBatch.from_arrays([pa.array(item), pa.array(ids, mask=ids == _NO_ID), pa.array(score.astype(np.int64))], names=["item", "doc_id", "score"])
 
     return vectors.where(F.size("terms") > 0).mapInArrow(run, "item long, doc_id long, score long")
 
