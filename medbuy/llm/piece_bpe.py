@@ -18,8 +18,8 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator
-from itertools import chain, pairwise
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -28,18 +28,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from medbuy.llm.texts import map_texts
-
 SPACE = "▁"
-_MOST_PARTS, _MOST_PAIRS = 500_000, 2_000_000
+_MOST_PARTS, _MOST_PAIRS, _SLICE = 1_000_000, 500_000, 256
 
 
 class PrefixTable(dict):
-    """Token ids of parts of normalized text; parts that are not in the table yet are encoded on first use."""
+    """Token ids, as bytes of 32-bit integers, of parts of normalized text; new parts are encoded on first use."""
 
     def __init__(self, model: bytes):
         self.processor = SentencePieceProcessor(model_proto=model)
-        self.pieces: dict[str, int] = {}
+        self.ids: dict[str, bytes] = {}  # of each piece
+        self.scores: dict[str, float] = {}
         self.bytes: dict[int, int] = {}
         for i in range(self.processor.get_piece_size()):
             piece = self.processor.id_to_piece(i)
@@ -48,10 +47,9 @@ class PrefixTable(dict):
             elif self.processor.is_unused(i):
                 raise ValueError(f"piece {i} is unused; such models are not supported")
             elif not (self.processor.is_control(i) or self.processor.is_unknown(i)):
-                self.pieces[piece] = i
-        self.scores = {piece: self.processor.get_score(i) for piece, i in self.pieces.items()}
+                self.ids[piece], self.scores[piece] = np.int32(i).tobytes(), self.processor.get_score(i)
         self.automaton = ahocorasick.Automaton()
-        for piece in self.pieces:
+        for piece in self.ids:
             self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
         self.compatible: dict[tuple[str, str], bool] = {}
@@ -59,9 +57,9 @@ class PrefixTable(dict):
 
     def _part_pattern(self) -> str:
         """Parts of text that no piece connects: words with the spaces before them, cut off from line ends and symbols."""
-        if any(SPACE in piece.lstrip(SPACE) for piece in self.pieces):
+        if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             return "(?s:.+)"
-        joined = {a + b for piece in self.pieces for a, b in pairwise(piece)}
+        joined = {a + b for piece in self.ids for a, b in pairwise(piece)}
         ends = []  # an ASCII letter and a symbol after it that no piece connects
         for symbol in [*string.punctuation, "\n"]:
             free = "".join(c for c in string.ascii_letters if c + symbol not in joined)
@@ -69,25 +67,20 @@ class PrefixTable(dict):
         line = "" if any("\n" in pair for pair in joined) else "\n"
         return f"{SPACE}*+[a-zA-Z]++(?:{'|'.join([f'(?={SPACE})', *ends])})|{SPACE}*[^{SPACE}{line}]+|{SPACE}+" + f"|{line}" * bool(line)
 
-    def __missing__(self, part: str) -> tuple[int, ...]:
+    def __missing__(self, part: str) -> bytes:
         if len(self) >= _MOST_PARTS:
             self.clear()
-        ids = tuple(chain.from_iterable(map(self._ids, self._tokens(part))))
-        self[part] = ids
+        last, end, ids = self._last_tokens(part), len(part), []
+        while end:
+            token = last[end]
+            ids.append(self.ids.get(token) or self._outside(token))
+            end -= len(token)
+        ids = self[part] = b"".join(reversed(ids))
         return ids
 
-    def _ids(self, token: str) -> list[int]:
-        if token in self.pieces:
-            return [self.pieces[token]]
-        return [self.bytes[b] for b in token.encode()] if self.bytes else [self.processor.unk_id()]
-
-    def _tokens(self, part: str) -> list[str]:
-        last = self._last_tokens(part)
-        tokens, end = [], len(part)
-        while end:
-            tokens.append(last[end])
-            end -= len(last[end])
-        return tokens[::-1]
+    def _outside(self, character: str) -> bytes:
+        """Ids of a character that is no piece."""
+        return np.array([self.bytes[b] for b in character.encode()] if self.bytes else [self.processor.unk_id()], np.int32).tobytes()
 
     def _last_tokens(self, part: str) -> list[str]:
         """For each n, the last token of the first n characters; a character that ends no piece stands alone."""
@@ -125,8 +118,8 @@ class PrefixTable(dict):
                 gains[i] = score(tokens[i] + tokens[i + 1], -np.inf)
         return tokens
 
-    def encode(self, text: str) -> Iterator[int]:
-        return chain.from_iterable(map(self.__getitem__, self.parts.findall(self.processor.normalize(text))))
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.__getitem__, self.parts.findall(self.processor.normalize(text)))), np.int32)
 
 
 _tables: dict[int, PrefixTable] = {}
@@ -141,27 +134,49 @@ def task_table(model: bytes) -> PrefixTable:
     return _tables[key]
 
 
-def encode_texts(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(doc_id, ids) of every whole text, without begin and end ids; `model` is a model file's content."""
+def _encoded(texts: pa.Array, model: bytes) -> pa.Array:
+    table = task_table(model)
+    ids = [table.encode(text.as_py() or "") for text in texts]
+    ends = np.cumsum([0, *map(len, ids)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
 
-    def compute(doc_ids: pa.Array, texts: pa.Array) -> list:
-        table, ids, ends = task_table(model), [], [0]
-        for text in texts:
-            own = np.fromiter(table.encode(text.as_py() or ""), np.int32)
-            ids.append(own)
-            ends.append(ends[-1] + len(own))
-        return [doc_ids, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))]
 
-    return map_texts(docs, id_column, text_column, "doc_id long, ids array<int>", compute)
+def _decoded(ids: pa.Array, model: bytes) -> pa.Array:
+    decode = task_table(model).processor.decode
+    return pa.array((decode(own.values.to_numpy().tolist()) if own.is_valid else "" for own in ids), pa.string())
 
 
-def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
-    """(doc_id, ids, text) from (doc_id, ids), as the model decodes them; null ids count as none."""
+def _mapped(rows: DataFrame, schema: str, compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+    """(id, value) rows with the columns that `compute` makes of the values, a few rows at a time to save memory."""
+    names = [part.split()[0] for part in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = task_table(model).processor
         for batch in batches:
-            texts = processor.decode([ids or [] for ids in batch.column(1).to_pylist()], num_threads=1) if len(batch) else []
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+            for first in range(0, batch.num_rows, _SLICE):
+                part = batch.slice(first, _SLICE)
+                yield pa.RecordBatch.from_arrays([part.column(0), *compute(part.column(1))], names=names)
+
+    return rows.mapInArrow(run, schema)
+
+
+def encode_texts(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(doc_id, ids) of every whole text, without begin and end ids; `model` is a model file's content."""
+    texts = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
+    return _mapped(texts, "doc_id long, ids array<int>", lambda column: [_encoded(column, model)])
+
+
+def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
+    """(doc_id, ids, text) from (doc_id, ids), as the model decodes them; null ids count as none."""
+    ids = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
+    return _mapped(ids, "doc_id long, ids array<int>, text string", lambda column: [column, _decoded(column, model)])
+
+
+def round_trip(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(doc_id, ids, text): the ids of every whole text, and the text decoded from them, in one pass."""
+
+    def compute(column: pa.Array) -> list[pa.Array]:
+        ids = _encoded(column, model)
+        return [ids, _decoded(ids, model)]
 
-    return encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>")).mapInArrow(run, "doc_id long, ids array<int>, text string")
+    texts = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
+    return _mapped(texts, "doc_id long, ids array<int>, text string", compute)

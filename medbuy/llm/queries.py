@@ -111,7 +111,7 @@ def piece_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of each document, decoded again, as counts and digests."""
     with open(_tokenizer_file("piece_bpe_32k.model"), "rb") as file:
         model = file.read()
-    decoded = piece_bpe.decode_ids(piece_bpe.encode_texts(read(spark, folder, "documents"), model), model)
+    decoded = piece_bpe.round_trip(read(spark, folder, "documents"), model)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
                           F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 

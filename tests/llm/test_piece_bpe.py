@@ -22,7 +22,7 @@ def test_same_ids_as_the_library(model):
     rng = random.Random(5)
     texts = ["".join(rng.choices(FRAGMENTS, k=rng.randrange(40))) for _ in range(5000)] + [" " * n for n in range(100)]
     table = piece_bpe.PrefixTable(model)
-    assert [list(table.encode(t)) for t in texts] == table.processor.encode(texts)
+    assert [table.encode(t).tolist() for t in texts] == table.processor.encode(texts)
 
 
 def test_each_prefix_has_the_last_token_of_its_own_encoding(model):
@@ -41,6 +41,8 @@ def test_whole_texts_return(spark, small_dir, model, which):
     assert sorted(((r.doc_id, r.ids) for r in encoded.collect()), key=key) == sorted(((i, processor.encode(t)) for i, t in texts), key=key)
     decoded = [(r.doc_id, r.text) for r in piece_bpe.decode_ids(encoded, model).collect()]
     assert sorted(decoded, key=key) == sorted(texts, key=key)
+    both = [tuple(r) for r in piece_bpe.round_trip(docs, model).collect()]
+    assert sorted(both, key=key) == sorted(((i, processor.encode(t), t) for i, t in texts), key=key)
 
 
 def test_no_documents_and_null_ids(spark, model):
