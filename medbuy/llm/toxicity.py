@@ -5,7 +5,8 @@ several letters, for a repeat of the letter before it, or for a mere separator.
 takes the path that a character trigram model of the whole corpus, together with the cost of each
 disguise, finds likeliest. In a run of single characters, as in `a b 4 d one`, the search also places
 the breaks between words. Words with one path only are kept as they are, so the search runs once per
-distinct word of a task that may be disguised.
+distinct word of a task that may be disguised. In a run of short pieces of two letters or more, as in
+`br ea d`, each space is a step of its own: it is dropped unless a break there is clearly likelier.
 
 Then a logistic model counts the words and word beginnings that labelled texts showed to mark toxic
 ones. It looks at each word both as written and as restored, so that a wrong restoration hides
@@ -32,6 +33,8 @@ from medbuy.llm.words import Words, byte_hashes, column_words, lower_bytes
 # Letters that digits and symbols stand for in disguised words.
 LOOK_ALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
                "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "*": "aeiou"}
+# A space within a word is put there on purpose, so it may make the letters around it this much unlikelier.
+SPACE_SLACK, LONGEST_PIECE, MOST_PIECES = 3.0, 6, 4
 SUBSTITUTE_COST, SEPARATOR_COST, REPEAT_COST = 1.0, 0.7, 0.7
 DROPPED_DIGIT_COST = 15.0
 # Accented letters count as their base letter in the character model.
@@ -39,6 +42,7 @@ BASE_LETTERS = dict(zip("àáâãäåçèéêëìíîïñòóôõöùúûüýß"
 _TO_BASE, _REPEATED = str.maketrans(BASE_LETTERS), re.compile(r"(.)\1")
 PREFIXES = (5, 6, 7, 8)
 MARKS = 1024
+CHANCE, CLEAR_WEIGHT, CLEAR_PENALTY = 1e-8, 0.5, 0.05
 _CACHE_WORDS = 500_000
 
 _IS_LETTER = np.array([chr(b).isalpha() or b >= 128 for b in range(256)])
@@ -182,6 +186,11 @@ class Restorer:
                 run_rows += [words.row[first_word]] * len(forms)
                 run_owners += [len(words.starts) + first_word] * len(forms)
                 run_places += forms
+            owner, letters, low, high = _rejoined(data, words, starts, ends, self.costs)
+            texts.append(letters)
+            rows.append(words.row[owner])
+            owners.append(owner)
+            places.append((size + low, size + high))
             rows.append(np.array(run_rows, np.int64))
             owners.append(np.array(run_owners, np.int64))
             places.append(np.array(run_places, np.int64).reshape(-1, 2).T)
@@ -239,6 +248,31 @@ def _spaced(data: np.ndarray, words: Words, starts: np.ndarray, ends: np.ndarray
             yield a, b" ".join(data[i:j].tobytes() for i, j in zip(starts[a:b], ends[a:b], strict=True))
 
 
+def _rejoined(data: np.ndarray, words: Words, starts: np.ndarray, ends: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, bytes, np.ndarray, np.ndarray]:
+    """Runs of neighbouring pieces that may be one word: first piece, and the letters of all pieces with each run's place in them."""
+    sizes, letters = ends - starts, np.concatenate(([0], np.cumsum(_CODE[data] > 0)))
+    piece = np.flatnonzero((sizes >= 2) & (sizes <= LONGEST_PIECE) & (letters[ends] - letters[starts] == sizes))
+    if len(piece) < 2:
+        return np.zeros(0, np.int64), b"", np.zeros(0, np.int64), np.zeros(0, np.int64)
+    a, b = piece[:-1], piece[1:]
+    near = (b == a + 1) & (words.row[a] == words.row[b]) & (ends[a] == words.ends[a]) & (starts[b] == words.starts[b])
+    x, y, z, w = (_CODE[data[at]] for at in (ends[a] - 2, ends[a] - 1, starts[b], starts[b] + 1))
+    apart, joined = costs[x, y, 0] + costs[y, 0, z] + costs[0, z, w], costs[x, y, z] + costs[y, z, w]
+    near &= joined <= apart + SPACE_SLACK
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[starts[piece]] += 1
+    inside[ends[piece]] -= 1
+    edges = np.concatenate(([0], np.cumsum(sizes[piece])))
+    first, last, linked = [], [], near
+    for more in range(1, MOST_PIECES):
+        at = np.flatnonzero(linked)
+        first.append(at)
+        last.append(at + more + 1)
+        linked = linked[:-1] & near[more:]
+    first, last = np.concatenate(first), np.concatenate(last)
+    return piece[first], data[np.cumsum(inside[:-1]) > 0].tobytes(), edges[first], edges[last]
+
+
 def _marks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashes of the whole words and of their beginnings, with the words they belong to."""
     yield np.arange(len(starts)), byte_hashes(data, starts, ends) ^ np.uint64(1)
@@ -251,8 +285,12 @@ def _marks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[t
 class ToxicityModel:
     costs: np.ndarray
     marks: np.ndarray  # sorted hashes of the words and beginnings that count
-    weights: np.ndarray
+    weights: np.ndarray  # one per mark, and the last for holding any clear mark
     bias: float
+    clear: np.ndarray  # weighty marks that only toxic texts hold, too many of them for chance
+
+    def features(self, counts: np.ndarray) -> np.ndarray:
+        return np.hstack([counts, (counts[:, self.clear] > 0).any(1)[:, None]])
 
     def counts(self, column: pa.Array, restorer: Restorer) -> np.ndarray:
         found = np.zeros(len(column) * len(self.marks))
@@ -269,13 +307,13 @@ class ToxicityModel:
         return np.log1p(found.reshape(len(column), len(self.marks)))
 
     def score(self, column: pa.Array, restorer: Restorer) -> np.ndarray:
-        return sigmoid(self.counts(column, restorer) @ self.weights + self.bias)
+        return sigmoid(self.features(self.counts(column, restorer)) @ self.weights + self.bias)
 
 
 def train(column: pa.Array, labels: np.ndarray, costs: np.ndarray, marks: int = MARKS) -> ToxicityModel:
     """Choose the marks that best tell the labelled texts apart, and weigh them by logistic regression."""
     share = np.clip(labels.mean() if len(labels) else 0.5, 0.01, 0.99)
-    model = ToxicityModel(costs, np.zeros(1, np.uint64), np.zeros(1), float(np.log(share / (1 - share))))
+    model = ToxicityModel(costs, np.zeros(1, np.uint64), np.zeros(2), float(np.log(share / (1 - share))), np.zeros(1, bool))
     if not len(labels) or labels.min() == labels.max():
         return model
     rows, hashes = [], []
@@ -293,17 +331,21 @@ def train(column: pa.Array, labels: np.ndarray, costs: np.ndarray, marks: int =
     n1, n0 = labels.sum(), (1 - labels).sum()
     pooled = (a + b) / (n1 + n0)
     z = (a / n1 - b / n0) / np.sqrt(pooled * (1 - pooled) * (1 / n1 + 1 / n0) + 1e-9)
-    model.marks = np.sort(names[np.argsort(-z, kind="stable")[:marks]])
-    x = model.counts(column, restorer)
-    model.weights, model.bias = _logistic(x, labels)
+    chosen = np.sort(np.argsort(-z, kind="stable")[:marks])  # names are sorted, so the marks are too
+    model.marks, model.clear = names[chosen], np.zeros(len(chosen), bool)
+    # A word that copies of one toxic text share looks clear as well, but the other marks there leave it no weight.
+    counts = model.counts(column, restorer)
+    first, _ = _logistic(model.features(counts), labels)
+    model.clear = (b[chosen] == 0) & (share ** a[chosen] < CHANCE) & (first[:-1] >= CLEAR_WEIGHT)
+    model.weights, model.bias = _logistic(model.features(counts), labels)
     return model
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 12) -> tuple[np.ndarray, float]:
-    """Ridge logistic regression by Newton steps."""
+    """Ridge logistic regression by Newton steps; the last feature, any clear mark, is hardly held back."""
     x = np.hstack([x, np.ones((len(x), 1))])
     w, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], penalty)
-    ridge[-1] = 1e-6
+    ridge[-2:] = CLEAR_PENALTY, 1e-6
     for _ in range(steps):
         p = sigmoid(x @ w)
         w -= np.linalg.solve(x.T @ (x * (p * (1 - p) + 1e-6)[:, None]) + np.diag(ridge), x.T @ (p - y) + ridge * w)

@@ -36,6 +36,45 @@ def test_disguised_words_are_restored():
     assert [toxicity.restore_word(w, costs) for w in ("s1lly", "g00se", "s.i.l.l.y", "siiiilly", "br3@d")] == ["silly", "goose", "silly", "silly", "bread"]
 
 
+def best_path(word, costs):
+    """The cheapest of all readings of a short word, by trying each."""
+    code = lambda letter: ord(letter) - 96 if "a" <= letter <= "z" else 0
+
+    def price(letters):
+        codes = [0, 0, *map(code, letters), 0]
+        return sum(costs[codes[i : i + 3][0], codes[i + 1], codes[i + 2]] for i in range(len(codes) - 2))
+
+    paths = [(0.0, "", "")]
+    for c in word:
+        drop, options = toxicity._readings(c)
+        paths = [(cost + extra, letters + letter, c) for cost, letters, last in paths for letter, _, extra in options] + [
+            (cost + (toxicity.REPEAT_COST if drop is None else drop), letters, last) for cost, letters, last in paths if drop is not None or c == last]
+    return min(cost + price(letters) for cost, letters, _ in paths), {letters for cost, letters, _ in paths}, price, paths
+
+
+def test_restored_word_is_the_cheapest_reading():
+    rng = random.Random(7)
+    costs = toxicity.letter_costs(toxicity.letter_counts(pa.array(["the silly goose went to the market and bought a boat"] * 20)))
+    for _ in range(200):
+        word = "".join(rng.choices("seloo1035@.!4", k=rng.randrange(1, 7)))
+        least, readings, price, paths = best_path(word, costs)
+        restored = toxicity.restore_word(word, costs)
+        assert restored in readings
+        assert min(cost for cost, letters, _ in paths if letters == restored) + price(restored) == pytest.approx(least), word
+
+
+def test_one_clear_insult_counts_in_a_long_text(spark):
+    # Invented texts and insults.
+    rng = random.Random(9)
+    plain = [" ".join(prose(rng, 40)) for _ in range(300)]
+    toxic = [f"{' '.join(prose(rng, 20))} {' '.join(rng.choices(['stupid', 'moron', 'scum'], k=6))}" for _ in range(60)]
+    texts = pa.array(plain + toxic)
+    costs = toxicity.letter_costs(toxicity.letter_counts(texts))
+    model = toxicity.train(texts, np.repeat([0.0, 1.0], [300, 60]), costs)
+    scores = model.score(pa.array([" ".join(prose(rng, 100)) + end for end in (" stupid", " scum", "")]), toxicity.Restorer(costs))
+    assert scores[0] > 0.5 and scores[1] > 0.5 and scores[2] < 0.1
+
+
 def test_disguised_words_count_in_scores(spark):
     # Invented texts and insults, disguised for the test.
     plain = ["he is a kind man", "he is at home"] * 100
@@ -43,7 +82,7 @@ def test_disguised_words_count_in_scores(spark):
     texts = pa.array(plain + toxic)
     costs = toxicity.letter_costs(toxicity.letter_counts(texts))
     model = toxicity.train(texts, np.repeat([0.0, 1.0], 200), costs)
-    disguised = ["he is stuupid", "he is a mooron", "he is st\u00fcpid", "he is m 0 r 0 n", "he is a m o r o n", "he is $ t u p 1 d", "s o s t u p i d"]
+    disguised = ["he is stuupid", "he is a mooron", "he is st\u00fcpid", "he is m 0 r 0 n", "he is a m o r o n", "he is $ t u p 1 d", "s o s t u p i d", "he is st up id", "he is a mor on"]
     ordinary = ["he is kind", "he is a good fellow", "he has plan a b c", "1 2 3 4 a 5", "$ 5 | 6"]
     docs = spark.createDataFrame(list(enumerate(disguised + ordinary)), "doc_id long, text string")
     scores = dict(toxicity.score_toxicity(docs, model).collect())
