@@ -39,23 +39,28 @@ def orders_at_price_in_force(
     municipalities: DataFrame,
     catalog: DataFrame,
     regional_rates: Mapping[str, float] = REGIONAL_TAX_RATES,
+    keep: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Price every distinct line from the release in force on its order day.
 
     `current` is one registry record per tax id; `catalog` holds all listings with
     their `sheet_date` and `ggrem_code`. Later releases carry the raises, so no
     annual adjustment applies, and a new release changes no line ordered before it.
-    Lines without a date, or from before the first listing, have no price.
+    Lines without a date, or from before the first listing, have no price. `keep`
+    names further columns to add, and the catalog columns that they come from.
     """
+    keep = keep or {}
     lines = cleaned_lines(orders)
-    listings = catalog.select(barcode(F.col("ean")).alias("ean"), "sheet_date", "src_file", "src_row", "ggrem_code", "avg_price").where(F.col("ean").isNotNull())
+    listings = catalog.select(
+        barcode(F.col("ean")).alias("ean"), "sheet_date", "src_file", "src_row", "ggrem_code", "avg_price", *[F.col(c).alias(f"keep_{n}") for n, c in keep.items()]
+    ).where(F.col("ean").isNotNull())
     prices = in_force(lines, listings, "ean", "order_date", "sheet_date", ["src_file", "src_row"])
     priced = lines.join(hospital_regions(current, municipalities), "cnpj", "left").join(prices, ["ean", "order_date"], "left")
     price = F.col("row.avg_price") * (F.lit(1.0) + regional_rate(F.col("regiao"), regional_rates))
     return priced.select(
         "seq", "cnpj", "ean", "canonical_status", "quantity", "order_date", "regiao", "row.sheet_date", "row.ggrem_code",
         F.col("row.avg_price").alias("list_price"), price.alias("unit_price"),
-        line_total(F.col("canonical_status"), F.col("quantity"), price).alias("total_price"),
+        line_total(F.col("canonical_status"), F.col("quantity"), price).alias("total_price"), *[F.col(f"row.keep_{n}").alias(n) for n in keep],
     )
 
 
@@ -91,21 +96,22 @@ def spend_change_drivers(priced: DataFrame, before: int = 2023, after: int = 202
 
 # Reference SQL (DuckDB) stating what these queries return ---------------------
 
-_IN_FORCE = f"""WITH {_q.CATALOG_CTE}, {_q.LINES_CTE}, {_q.CLEANED_LINES_CTE}, listed AS (
-  SELECT k.seq, c.sheet_date, c.ggrem_code, c.avg_price,
+IN_FORCE_CTE = f"""{_q.CATALOG_CTE}, {_q.LINES_CTE}, {_q.CLEANED_LINES_CTE}, listed AS (
+  SELECT k.seq, c.sheet_date, c.ggrem_code, c.avg_price, c.substance, c.cnpj AS maker,
     row_number() OVER (PARTITION BY k.seq ORDER BY c.sheet_date DESC, c.src_file DESC, c.src_row DESC) AS rn
   FROM k JOIN catalog c ON {_q.strip('c.ean')} = k.ean AND c.sheet_date <= k.order_date
   WHERE regexp_full_match(k.ean, '[0-9]{{13}}')
 ), in_force AS (
   SELECT k.seq, k.cnpj, k.ean, k.canonical_status, k.quantity, k.order_date, h.regiao, l.sheet_date, l.ggrem_code,
     l.avg_price AS list_price, l.avg_price * (1 + {_q.regional_rate('h.regiao')}) AS unit_price,
-    CASE WHEN canonical_status = 'Cancelado' THEN 0.0 ELSE quantity * l.avg_price * (1 + {_q.regional_rate('h.regiao')}) END AS total_price
+    CASE WHEN canonical_status = 'Cancelado' THEN 0.0 ELSE quantity * l.avg_price * (1 + {_q.regional_rate('h.regiao')}) END AS total_price,
+    l.substance, l.maker
   FROM k LEFT JOIN hosp h ON k.cnpj = h.cnpj LEFT JOIN listed l ON l.seq = k.seq AND l.rn = 1
 )"""
 
-ORDERS_AT_PRICE_IN_FORCE_SQL = f"{_IN_FORCE} SELECT * FROM in_force"
+ORDERS_AT_PRICE_IN_FORCE_SQL = f"WITH {IN_FORCE_CTE} SELECT * EXCLUDE (substance, maker) FROM in_force"
 
-SPEND_CHANGE_DRIVERS_SQL = f"""{_IN_FORCE}, bought AS (
+SPEND_CHANGE_DRIVERS_SQL = f"""WITH {IN_FORCE_CTE}, bought AS (
   SELECT *, year(order_date) AS y FROM in_force
   WHERE year(order_date) IN (2023, 2024) AND cnpj IS NOT NULL AND unit_price IS NOT NULL AND quantity >= 1
     AND canonical_status IS DISTINCT FROM 'Cancelado'

@@ -5,19 +5,21 @@ as Parquet) and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medbuy.operators import catalog as cat
 from medbuy.operators import orders as ords
 from medbuy.operators import analytics, history, pricing, quality, registry, reports
-from medbuy.operators import equivalents, graph, models, numbering, price_in_force, profile, sampling
+from medbuy.operators import equivalents, graph, models, numbering, price_in_force, profile, purchasing, sampling
 from medbuy.plans import batch
 from medbuy.plans import inputs as src
 from medbuy.storage import work_dir
 from medbuy.sources.tables import scan_registry as _scan_registry
 from medbuy.sources.tables import table_path
-from medbuy.streaming import addresses, releases
+from medbuy.streaming import addresses, corrections, releases
 
 
 # Catalog and price list -----------------------------------------------------
@@ -408,13 +410,39 @@ def priced_lines_with_match_flags(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
+def _at_price_in_force(spark: SparkSession, folder: str, catalog: DataFrame, **options) -> DataFrame:
+    return price_in_force.orders_at_price_in_force(
+        src.orders(spark, folder), registry.current_establishments(src.establishments(spark, folder)), src.municipalities(spark, folder), catalog, **options
+    )
+
+
 def orders_at_price_in_force(spark: SparkSession, folder: str) -> DataFrame:
     """Every order line at the price listed on its order day."""
-    return price_in_force.orders_at_price_in_force(
-        src.orders(spark, folder),
-        registry.current_establishments(src.establishments(spark, folder)),
-        src.municipalities(spark, folder),
-        src.catalog(spark, folder, extra=["sheet_date", "ggrem_code"]),
+    return _at_price_in_force(spark, folder, src.catalog(spark, folder, extra=["sheet_date", "ggrem_code"]))
+
+
+def late_release_corrections(spark: SparkSession, folder: str, release: dt.date = dt.date(2023, 6, 5)) -> DataFrame:
+    """Price all lines without one sheet, then apply it as if it came late; the lines it corrects."""
+    catalog, path = src.catalog(spark, folder, extra=["sheet_date", "ggrem_code"]), work_dir(spark, "priced-lines")
+    corrections.write_priced_lines(spark, _at_price_in_force(spark, folder, catalog.where(F.col("sheet_date") != release)), path)
+    return corrections.apply_release(spark, catalog.where(F.col("sheet_date") == release), path)
+
+
+def abc_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Each hospital's products in classes A, B and C by their share of its spend."""
+    return purchasing.abc_curve(orders_at_price_in_force(spark, folder))
+
+
+def supply_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Dependence of each ordered substance on its largest manufacturer."""
+    catalog = src.catalog(spark, folder, extra=["sheet_date", "ggrem_code"])
+    return purchasing.supply_concentration(_at_price_in_force(spark, folder, catalog, keep={"substance": "substance", "maker": "cnpj"}), catalog)
+
+
+def joint_purchase_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that several hospitals of one micro-region ordered in the same month."""
+    return purchasing.joint_purchase_candidates(
+        src.orders(spark, folder), registry.current_establishments(src.establishments(spark, folder)), src.municipalities(spark, folder)
     )
 
 
@@ -456,7 +484,7 @@ def demand_forecast_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hospital_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return models.hospital_segments(src.orders(spark, folder))
+    return models.hospital_segments(src.orders(spark, folder), registry.hospitals(src.establishments(spark, folder)))
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from medbuy.functions import strip_spaces, tax_id_digits
 from medbuy.operators import catalog as cat
-from medbuy.operators import history
+from medbuy.operators import history, models
 from medbuy.plans import inputs as src
 from medbuy.plans import queries as q
 from medbuy.storage import work_dir
@@ -82,13 +82,26 @@ def test_demand_forecast_beats_naive(spark, small_dir, odd_dir):
         assert months == ["2025-01-01", "2025-02-01", "2025-03-01"]
 
 
-def test_hospital_segments_cover_buyers(spark, small_dir):
+def test_hospital_segments_cover_the_buying_hospitals(spark, small_dir):
     seg = q.hospital_segments(spark, small_dir)
-    buyers = src.orders(spark, small_dir).where("cnpj is not null").select(tax_id_digits(F.col("cnpj"))).distinct()
-    assert seg.count() == buyers.count() == seg.select("cnpj").distinct().count()
+    registered = src.establishments(spark, small_dir).where("cnae_2_primaria like '86%'").select("cnpj")
+    buyers = src.orders(spark, small_dir).select(tax_id_digits(F.col("cnpj")).alias("cnpj"))
+    assert {r.cnpj for r in seg.collect()} == {r.cnpj for r in buyers.intersect(registered).collect()}
+    assert seg.count() == seg.select("cnpj").distinct().count()
     assert {r.segment for r in seg.select("segment").distinct().collect()} == {0, 1, 2, 3}
 
 
+def test_a_line_is_no_part_of_its_own_history(spark):
+    # Made-up lines: one buyer with a single cancelled line, and one with three lines.
+    rows = [("a", "x", 1.0), ("b", "x", 0.0), ("b", "y", 1.0), ("b", "y", 0.0)]
+    lines = spark.createDataFrame(rows, "buyer string, product string, label double")
+    got = {(r.buyer, r.label, r["product"]): (r.f_buyer, round(r.f_buyer_volume, 6)) for r in models._with_history(lines, lines, in_train=True).collect()}
+    w = models.PRIOR_WEIGHT
+    assert got["a", 1.0, "x"] == (0.5, 0.0)
+    assert got["b", 1.0, "y"] == (pytest.approx(0.5 * w / (2 + w)), 1.098612)
+    assert got["b", 0.0, "y"] == (pytest.approx((1 + 0.5 * w) / (2 + w)), 1.098612)
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_latest_prices_incremental_matches_batch(spark, small_dir, odd_dir, which):
     folder = small_dir if which == "small" else odd_dir

@@ -11,6 +11,8 @@ from medbuy.operators import price_in_force as pif
 from medbuy.operators import registry
 from medbuy.plans import inputs as src
 from medbuy.plans import queries as q
+from medbuy.storage import work_dir
+from medbuy.streaming import corrections
 
 DAY = dt.date(2024, 1, 1)
 
@@ -44,6 +46,27 @@ def test_new_release_changes_no_earlier_line(spark, small_dir):
     assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
 
 
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_late_sheet_corrects_the_lines_it_covers(spark, small_dir, odd_dir, which):
+    folder = small_dir if which == "small" else odd_dir
+    catalog = src.catalog(spark, folder, extra=["sheet_date", "ggrem_code"])
+    current = registry.current_establishments(src.establishments(spark, folder))
+    priced = lambda listings: pif.orders_at_price_in_force(src.orders(spark, folder), current, src.municipalities(spark, folder), listings)
+    late = sorted(r.sheet_date for r in catalog.select("sheet_date").distinct().collect())[3]
+    path = work_dir(spark, "corrections-test")
+    before, after = priced(catalog.where(catalog.sheet_date != late)), priced(catalog)
+    corrections.write_priced_lines(spark, before, path)
+    changes = {r.seq: r for r in corrections.apply_release(spark, catalog.where(catalog.sheet_date == late), path).collect()}
+    table = corrections.read_priced_lines(spark, path).select(after.columns)
+    assert table.exceptAll(after).isEmpty() and after.exceptAll(table).isEmpty()
+    old, new = ({r.seq: r for r in rows.collect()} for rows in (before, after))
+    assert set(changes) == {i for i in new if (new[i].sheet_date, new[i].ggrem_code) != (old[i].sheet_date, old[i].ggrem_code)} != set()
+    for i, r in changes.items():
+        assert (r.old_sheet_date, r.old_list_price, r.old_total_price, r.list_price, r.total_price) == (
+            old[i].sheet_date, old[i].list_price, old[i].total_price, new[i].list_price, new[i].total_price)
+    assert corrections.apply_release(spark, catalog.where(catalog.sheet_date == late), path).isEmpty()
+
+
 def test_indices_multiply_to_the_change_in_spend(spark, small_dir):
     rows = [r for r in q.spend_change_drivers(spark, small_dir).collect() if r.volume_index is not None]
     assert rows

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from medbuy.operators import profile
-from medbuy.operators import analytics, catalog, equivalents, history, orders, price_in_force, pricing, quality, registry, reports
+from medbuy.operators import analytics, catalog, equivalents, history, orders, price_in_force, pricing, purchasing, quality, registry, reports
 from medbuy.plans import queries as q
 from tests.oracle import assert_same, duck
 
@@ -56,6 +56,9 @@ CASES.update({
     "price_ceiling_breach": (q.price_ceiling_breach, analytics.PRICE_CEILING_BREACH_SQL),
     "orders_at_price_in_force": (q.orders_at_price_in_force, price_in_force.ORDERS_AT_PRICE_IN_FORCE_SQL),
     "spend_change_drivers": (q.spend_change_drivers, price_in_force.SPEND_CHANGE_DRIVERS_SQL),
+    "abc_curve": (q.abc_curve, purchasing.ABC_CURVE_SQL),
+    "supply_concentration": (q.supply_concentration, purchasing.SUPPLY_CONCENTRATION_SQL),
+    "joint_purchase_candidates": (q.joint_purchase_candidates, purchasing.JOINT_PURCHASE_CANDIDATES_SQL),
     "cheapest_equivalents": (q.cheapest_equivalents, equivalents.CHEAPEST_EQUIVALENTS_SQL),
     "monthly_demand_trend": (q.monthly_demand_trend, analytics.MONTHLY_DEMAND_TREND_SQL),
 })
