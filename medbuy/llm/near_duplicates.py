@@ -8,6 +8,8 @@ threshold; linked documents form groups. Documents with equal sets count as one
    n - 1 pairs. Each pair is confirmed on the full sets.
 3. Sets of one bucket that are still in different groups are compared with each other in blocks of
    bounded size, again on the full sets. Only links leave a block, so no link is lost to the stars.
+   A large bucket is first divided by rare shingles: similar sets have one in common among the few
+   rarest of each, so the unlinked pages of a template, alike only in what all of them hold, never meet.
 
 Texts without words have no set and are alone. A null id counts as the largest, and rows that share
 an id keep sets of their own.
@@ -128,22 +130,50 @@ def _sets_of(docs: DataFrame, rows: DataFrame, digests: DataFrame, id_column: st
     return full_sets(own.join(ids, own["doc_id"].eqNullSafe(ids["wanted"]), "left_semi")).dropDuplicates(["digest"])
 
 
-def _links_between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between sets that share a bucket but not a group.
+def _mixed(placed: DataFrame) -> DataFrame:
+    """(key, main, few, all) of the buckets in `placed` (key, digest, group) with several groups.
 
-    Of each bucket, the sets outside its most frequent group meet all its sets. Both sides are dealt
-    into blocks of about 512 sets, and each pair of blocks is compared on its own.
+    `main` is the most frequent group; `few` and `all` count the blocks of the sets outside it and of all sets.
     """
-    placed = members.join(groups.withColumnRenamed("node", "digest"), "digest", "left").select("key", "digest", F.coalesce("component", "digest").alias("group"))
     sizes = placed.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"))
-    mixed = sizes.groupBy("key").agg(F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("n")).where("main.n < n").select(
+    return sizes.groupBy("key").agg(F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("n")).where("main.n < n").select(
         "key", F.col("main.group").alias("main"), F.ceil((F.col("n") - F.col("main.n")) / BLOCK).cast("int").alias("few"), F.ceil(F.col("n") / BLOCK).cast("int").alias("all"))
+
+
+def _divided(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Buckets divided by rare shingles: two sets that reach the similarity still share a bucket.
+
+    A set of n shingles that misses more than n - percent of n of them is not similar, so of any
+    n - ceil(percent of n) + 1 shingles it shares at least one. These are its rarest ones.
+    """
+    single = placed.select("digest").distinct().join(sets, "digest").select("digest", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    holders = single.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
+    ranked = single.join(holders, "shingle").groupBy("digest", "n").agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("ranked"))
+    rarest = F.slice("ranked", F.lit(1), (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int"))
+    shared = ranked.select("digest", F.explode(rarest).alias("rare")).where("rare.holders > 1")
+    return placed.join(shared, "digest").select(F.xxhash64("key", "rare.shingle").alias("key"), "digest", "group")
+
+
+def _cells(placed: DataFrame, mixed: DataFrame) -> DataFrame:
+    """The sets outside a bucket's main group and all its sets, dealt into pairs of blocks."""
     placed = placed.join(mixed, "key")
     block = lambda n: F.pmod(F.crc32("digest"), F.col(n)).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    sides = placed.where(F.col("group") != F.col("main")).select("key", "digest", "group", F.lit(True).alias("few_side"), block("few").alias("i"), each("all").alias("j")).unionByName(
+    return placed.where(F.col("group") != F.col("main")).select("key", "digest", "group", F.lit(True).alias("few_side"), block("few").alias("i"), each("all").alias("j")).unionByName(
         placed.select("key", "digest", "group", F.lit(False).alias("few_side"), each("few").alias("i"), block("all").alias("j")))
-    cells = sides.join(sets, "digest").select(F.struct("key", "i", "j").alias("cell"), "few_side", "digest", "group", "shingles")
+
+
+def _block_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs of blocks to compare: of each small bucket, and of the parts of each large one."""
+    placed = staged(members.join(groups.withColumnRenamed("node", "digest"), "digest", "left").select("key", "digest", F.coalesce("component", "digest").alias("group")), "placed-sets")
+    mixed = staged(_mixed(placed), "mixed-buckets")
+    parts = staged(_divided(placed.join(mixed.where(F.col("all") > 1).select("key"), "key", "left_semi"), sets, percent), "bucket-parts")
+    return _cells(placed, mixed.where(F.col("all") == 1)).unionByName(_cells(parts, _mixed(parts)))
+
+
+def _links_between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between sets that share a bucket but not a group."""
+    cells = _block_pairs(members, groups, sets, percent).join(sets, "digest").select(F.struct("key", "i", "j").alias("cell"), "few_side", "digest", "group", "shingles")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in _runs(batches):

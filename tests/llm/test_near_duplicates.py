@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from medbuy.llm import near_duplicates as module
 from medbuy.llm.near_duplicates import near_duplicates
 from tests.llm.texts import ODD_TEXTS, no_documents, odd_documents, prose
 
@@ -37,8 +38,9 @@ def edited(rng, words, share):
     return [f"new{rng.randrange(10**6)}" if rng.random() < share else w for w in words]
 
 
-@pytest.mark.parametrize("percent", [80, 85])
-def test_groups_match_all_pairs(spark, percent):
+@pytest.mark.parametrize(("percent", "block"), [(80, 512), (85, 512), (80, 8)])
+def test_groups_match_all_pairs(spark, monkeypatch, percent, block):
+    monkeypatch.setattr(module, "BLOCK", block)
     rng = random.Random(5)
     rows = []
     for size in (6, 12, 40, 150, 600):
@@ -52,6 +54,20 @@ def test_groups_match_all_pairs(spark, percent):
     rows = [(i, " ".join(w)) for i, w in enumerate(rows)]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent).collect()
     assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in got), key=str) == expected(rows, percent)
+    assert all(r.kept == (r.doc_id == r.component_id) for r in got)
+
+
+def test_unlinked_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK", 8)
+    rng = random.Random(3)
+    template = prose(rng, 150)
+    pages = [(i, " ".join(template + prose(rng, 50))) for i in range(120)]
+    docs = spark.createDataFrame(pages, "doc_id long, text string")
+    sets = module.full_sets(docs).cache()
+    members = sets.selectExpr("1L as key", "digest")  # all pages in one bucket, each a group of its own
+    groups = sets.selectExpr("digest as node", "digest as component")
+    assert module._block_pairs(members, groups, sets, 80).count() < len(pages)
+    assert module._block_pairs(members, groups, sets, 40).count() > len(pages)  # at 40 % they are similar
 
 
 def test_odd_rows(spark):
