@@ -310,24 +310,31 @@ class ToxicityModel:
         return sigmoid(self.features(self.counts(column, restorer)) @ self.weights + self.bias)
 
 
+def _distinct_marks(column: pa.Array, restorer: Restorer) -> tuple[np.ndarray, np.ndarray]:
+    """The different marks of every text: its row and the mark's hash."""
+    rows, hashes = [np.zeros(0, np.int32)], [np.zeros(0, np.uint64)]
+    for row, _, data, starts, ends in restorer.words(column):
+        pairs = [(row[word].astype(np.int32), own) for word, own in _marks(data, starts, ends)]
+        row, own = (np.concatenate(part) for part in zip(*pairs, strict=True))
+        order = np.lexsort((own, row))
+        row, own = row[order], own[order]
+        new = np.append(True, (row[1:] != row[:-1]) | (own[1:] != own[:-1]))[: len(row)]
+        rows.append(row[new])
+        hashes.append(own[new])
+    return np.concatenate(rows), np.concatenate(hashes)
+
+
 def train(column: pa.Array, labels: np.ndarray, costs: np.ndarray, marks: int = MARKS) -> ToxicityModel:
     """Choose the marks that best tell the labelled texts apart, and weigh them by logistic regression."""
     share = np.clip(labels.mean() if len(labels) else 0.5, 0.01, 0.99)
     model = ToxicityModel(costs, np.zeros(1, np.uint64), np.zeros(2), float(np.log(share / (1 - share))), np.zeros(1, bool))
     if not len(labels) or labels.min() == labels.max():
         return model
-    rows, hashes = [], []
     restorer = Restorer(costs)
-    for row, _, data, starts, ends in restorer.words(column):
-        pairs = [(row[word], own) for word, own in _marks(data, starts, ends)]
-        rows.append(np.concatenate([p[0] for p in pairs]))
-        hashes.append(np.concatenate([p[1] for p in pairs]))
-    row, mark = np.concatenate(rows), np.concatenate(hashes)
+    row, mark = _distinct_marks(column, restorer)
     names, code = np.unique(mark, return_inverse=True)
-    present = np.unique(row * len(names) + code)
-    toxic = labels[present // len(names)] == 1
-    a = np.bincount(present[toxic] % len(names), minlength=len(names))
-    b = np.bincount(present[~toxic] % len(names), minlength=len(names))
+    toxic = labels[row] == 1
+    a, b = np.bincount(code[toxic], minlength=len(names)), np.bincount(code[~toxic], minlength=len(names))
     n1, n0 = labels.sum(), (1 - labels).sum()
     pooled = (a + b) / (n1 + n0)
     z = (a / n1 - b / n0) / np.sqrt(pooled * (1 - pooled) * (1 / n1 + 1 / n0) + 1e-9)
