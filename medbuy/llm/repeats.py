@@ -10,14 +10,16 @@ document with a smaller id, or earlier in the same one. Windows are judged on th
    the place where each sequence starts first is found. Neighbouring repeated windows join to the
    longest exact repeats.
 
-Hashes travel packed: a task sends one row per bucket and half megabyte of text, so a passage that
-very many documents share is as cheap as any other. A null text has no words. A null id counts as
+Hashes travel packed, one row per bucket and half megabyte of text. What that much text settles by
+itself isn't compared again: of equal runs in it, one goes to the bucket of their hash for all of them,
+and the others are dealt out by their text. So a passage that very many documents share doesn't fill
+the bucket of its hash, and its places spread over all tasks. A null text has no words. A null id counts as
 the largest. Rows that share id and text are treated alike, and neither is earlier than the other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +37,36 @@ _LONGS, _INTS = pa.list_(pa.int64()), pa.list_(pa.int32())
 PACKED_SCHEMA = pa.schema(list(zip([c.split()[0] for c in PACKED.split(", ")], [pa.int32(), _LONGS, _LONGS, _INTS, _INTS, pa.binary(), pa.binary(), pa.binary()], strict=True)))
 
 
-def _pack(words: Words, ids: np.ndarray, keys: np.ndarray, starts: np.ndarray, length: int, buckets: int, high_type: type) -> pa.RecordBatch:
+def _settled_blocks(hashes: np.ndarray, ids: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One run for each hash, and the blocks that equal another of these runs."""
+    order = np.argsort(hashes, kind="stable")
+    edges = np.flatnonzero(np.append(True, hashes[order][1:] != hashes[order][:-1]))
+    repeated = np.zeros(len(hashes), bool)
+    repeated[order] = np.repeat(np.diff(np.append(edges, len(hashes))) > 1, np.diff(np.append(edges, len(hashes))))
+    return np.sort(order[edges]), np.flatnonzero(repeated & (place % BLOCK == 0))
+
+
+def _settled_windows(hashes: np.ndarray, ids: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first window for each hash (rows that share id and text have several), and the later ones."""
+    order = np.lexsort((place, ids, hashes))
+    later = np.zeros(len(hashes), bool)
+    later[order] = _after_first(hashes[order], ids[order], place[order])
+    return np.flatnonzero(~later), np.flatnonzero(later)
+
+
+def _after_first(hashes: np.ndarray, ids: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which of the sorted windows start later than the first with their hash."""
+    first = np.maximum.accumulate(np.where(np.append(True, hashes[1:] != hashes[:-1]), np.arange(len(hashes)), 0)) if len(hashes) else np.zeros(0, int)
+    return (ids != ids[first]) | (place != place[first])
+
+
+def _pack(words: Words, ids: np.ndarray, keys: np.ndarray, starts: np.ndarray, length: int, buckets: int, high_type: type,
+          settle: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     """One row per bucket with the hashes of the runs at `starts`, and the place of each in its text.
 
+    `settle` returns the runs to compare with others and those that are found already. The latter go to
+    buckets from `buckets` on, by their text.
+
     Two bytes of a hash go to `low` and two or six to `high`. With four bytes in all, about one block
     in a thousand equals another of a full group by chance, which only costs a comparison. Places are kept as two bytes within
     stretches of 65,536 words.
@@ -45,9 +74,11 @@ def _pack(words: Words, ids: np.ndarray, keys: np.ndarray, starts: np.ndarray, l
     hashes = run_hashes(words.hashes(), starts, length)
     row = words.row[starts]
     place = starts - words.bounds[row]
-    bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket.astype(np.uint16 if buckets < 65536 else np.int64), kind="stable")
-    bucket, row, place, hashes = bucket[order], row[order], place[order], hashes[order]
+    compared, known = settle(hashes, ids[words.first + row], place)
+    bucket = np.concatenate([((hashes[compared] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64), buckets + keys[words.first + row[known]] % buckets])
+    order = np.argsort(bucket.astype(np.uint16 if 2 * buckets < 65536 else np.int64), kind="stable")
+    chosen = np.concatenate([compared, known])[order]
+    bucket, row, place, hashes = bucket[order], row[chosen], place[chosen], hashes[chosen]
     base = place >> 16
     run = np.flatnonzero((np.diff(bucket, prepend=-1) != 0) | (np.diff(row, prepend=-1) != 0) | (np.diff(base, prepend=-1) != 0))
     present = np.unique(bucket)
@@ -105,23 +136,25 @@ def _places_by_row(keys: np.ndarray, found: pa.Table) -> tuple[np.ndarray, np.nd
     return edges, places[np.repeat(low - edges[:-1], counts) + np.arange(edges[-1])]
 
 
-def _anchored(rows: pa.Table, parts: int) -> pa.Table:
+def _anchored(rows: pa.Table, parts: int, buckets: int) -> pa.Table:
     """Places of the indexed blocks that equal a run somewhere else."""
     _, key, place, hashes = _unpack(rows)
-    probes, indexed = np.sort(hashes), np.flatnonzero(place % BLOCK == 0)
-    blocks = hashes[indexed]
-    hit = indexed[np.searchsorted(probes, blocks, "right") - np.searchsorted(probes, blocks) > 1]
-    return _places(key[hit], place[hit], parts)
+    if rows["bucket"][0].as_py() < buckets:
+        probes, indexed = np.sort(hashes), np.flatnonzero(place % BLOCK == 0)
+        blocks = hashes[indexed]
+        hit = indexed[np.searchsorted(probes, blocks, "right") - np.searchsorted(probes, blocks) > 1]
+        key, place = key[hit], place[hit]
+    return _places(key, place, parts)
 
 
-def _later(rows: pa.Table, parts: int) -> pa.Table:
+def _later(rows: pa.Table, parts: int, buckets: int) -> pa.Table:
     """Places of the windows whose words start earlier elsewhere."""
     ids, key, place, hashes = _unpack(rows)
-    order = np.lexsort((place, ids, hashes))
-    ids, key, place, hashes = ids[order], key[order], place[order], hashes[order]
-    first = np.maximum.accumulate(np.where(np.append(True, hashes[1:] != hashes[:-1]), np.arange(len(hashes)), 0)) if len(hashes) else np.zeros(0, int)
-    later = (ids != ids[first]) | (place != place[first])
-    return _places(key[later], place[later], parts)
+    if rows["bucket"][0].as_py() < buckets:
+        order = np.lexsort((place, ids, hashes))
+        later = order[_after_first(hashes[order], ids[order], place[order])]
+        key, place = key[later], place[later]
+    return _places(key, place, parts)
 
 
 def _covered(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
@@ -139,7 +172,7 @@ def repeated_windows(texts: DataFrame, buckets: int, parts: int) -> DataFrame:
             for words in column_words(batch.column(1)):
                 starts = run_starts(words.bounds, BLOCK)
                 if len(starts):
-                    yield _pack(words, np.zeros_like(keys), keys, starts, BLOCK, buckets, np.uint16)
+                    yield _pack(words, np.zeros_like(keys), keys, starts, BLOCK, buckets, np.uint16, _settled_blocks)
 
     def extend(own: pa.Table, found: pa.Table) -> pa.Table:
         ids, keys = own["doc_id"].to_numpy(), own["key"].to_numpy()
@@ -152,12 +185,12 @@ def repeated_windows(texts: DataFrame, buckets: int, parts: int) -> DataFrame:
             starts = run_starts(words.bounds, WINDOW)
             starts = starts[near[starts]]
             if len(starts):
-                packed.append(_pack(words, ids, keys, starts, WINDOW, buckets, np.uint64))
+                packed.append(_pack(words, ids, keys, starts, WINDOW, buckets, np.uint64, _settled_windows))
         return pa.Table.from_batches(packed, PACKED_SCHEMA)
 
-    hits = texts.select("key", "text").mapInArrow(probe, PACKED).groupBy("bucket").applyInArrow(lambda rows: _anchored(rows, parts), FOUND)
+    hits = texts.select("key", "text").mapInArrow(probe, PACKED).groupBy("bucket").applyInArrow(lambda rows: _anchored(rows, parts, buckets), FOUND)
     windows = texts.groupBy("part").cogroup(hits.groupBy("part")).applyInArrow(extend, PACKED)
-    return windows.groupBy("bucket").applyInArrow(lambda rows: _later(rows, parts), FOUND)
+    return windows.groupBy("bucket").applyInArrow(lambda rows: _later(rows, parts, buckets), FOUND)
 
 
 def word_count(texts: DataFrame) -> int:

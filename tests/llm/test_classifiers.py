@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from medbuy.llm import language, quality, queries, toxicity
+from medbuy.llm.texts import shared_folder
 from tests.llm.texts import ODD_TEXTS, no_documents, odd_documents, prose
 
 
@@ -115,4 +116,7 @@ def test_stages(spark, small_dir):
         kept = stage(spark, docs, small_dir)
         assert kept.schema.simpleString() == docs.schema.simpleString() and 0 < kept.count() <= docs.count()
         docs = kept
-    assert corpus_pipeline.run(spark, small_dir).count() == docs.count()
+    index = shared_folder(spark, "lasting-index")
+    assert [corpus_pipeline.run(spark, small_dir, index).count() for _ in range(2)] == [docs.count()] * 2
+    seen = queries.read(spark, small_dir, "documents")
+    assert corpus_pipeline.drop_exact_copies(spark, seen, "another folder", index).count() < seen.count() / 10  # only those that an earlier stage had dropped

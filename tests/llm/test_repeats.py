@@ -1,10 +1,13 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from medbuy.llm import repeats
 from medbuy.llm.repeats import WINDOW, without_repeats
+from medbuy.llm.words import column_words, run_starts
 from tests.llm.texts import ODD_TEXTS, no_documents, odd_documents, prose
 
 
@@ -62,3 +65,17 @@ def test_odd_rows(spark):
     got = without_repeats(odd_documents(spark)).collect()
     assert sorted((tuple(r) for r in got), key=str) == expected(ODD_TEXTS)
     assert without_repeats(no_documents(spark)).count() == 0
+
+
+def test_frequent_passage_spreads_over_groups():
+    rng = random.Random(11)
+    passage = prose(rng, 60)
+    texts = pa.array([" ".join(prose(rng, 10) + passage + prose(rng, 10)) for _ in range(1000)])
+    keys = np.arange(1000) * 7919
+    for length, settle in ((repeats.BLOCK, repeats._settled_blocks), (repeats.WINDOW, repeats._settled_windows)):
+        sizes = {}
+        for words in column_words(texts):
+            rows = repeats._pack(words, keys, keys, run_starts(words.bounds, length), length, 50, np.uint64, settle)
+            for bucket, counts in zip(rows["bucket"].to_pylist(), rows["counts"].to_pylist(), strict=True):
+                sizes[bucket] = sizes.get(bucket, 0) + sum(counts)
+        assert max(sizes.values()) < 3 * sum(sizes.values()) / len(sizes)
