@@ -6,6 +6,8 @@ session's shared folder, so a lost executor costs only the tasks it ran.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from medbuy.llm import byte_bpe, decontamination, near_duplicates, quality, queries
@@ -18,9 +20,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return quality.good_documents(docs, queries.quality_network(spark, folder), queries.GOOD_FROM)
 
 
-def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each text, white space aside."""
-    return DigestIndex(spark, shared_folder(spark, "digest-index")).new_rows(docs)
+def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str, index_path: str | None = None) -> DataFrame:
+    """One document of each text, white space aside.
+
+    With a lasting index at `index_path`, texts of folders that were processed before go as well.
+    """
+    return DigestIndex(spark, index_path or shared_folder(spark, "digest-index")).new_rows(docs, batch=folder)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,9 +52,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Token ids of the documents in `folder` that pass every stage."""
+def run(spark: SparkSession, folder: str, index_path: str | None = None) -> DataFrame:
+    """Token ids of the documents in `folder` that pass every stage.
+
+    `index_path` names an index of texts to keep between runs. A folder that is processed again, as
+    after a stop, gives the same result.
+    """
     docs = queries.read(spark, folder, "documents")
     for name, stage in STAGES:
+        if stage is drop_exact_copies:
+            stage = partial(stage, index_path=index_path)
         docs = staged(stage(spark, docs, folder), name.lower().replace(" ", "-"))
     return docs
