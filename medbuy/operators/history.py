@@ -72,6 +72,30 @@ def chained_price_index(prices: DataFrame) -> DataFrame:
     return out.select("sheet_date", "matched", (F.lit(100.0) * F.exp(running)).alias("index"))
 
 
+def chained_price_index_by_class(prices: DataFrame) -> DataFrame:
+    """The chained index of each therapeutic class, for every class and release.
+
+    A product counts for the class it has in the later of two releases. A class
+    without products priced in both keeps its index. The missing class is one too.
+    """
+    newest = F.max_by(F.struct("avg_price", "therapeutic_class"), F.struct("src_file", "src_row"))
+    listed = prices.where(F.col("ggrem_code").isNotNull()).groupBy("ggrem_code", "sheet_date").agg(newest.alias("r"))
+    priced = listed.where("r.avg_price > 0").select("ggrem_code", "sheet_date", F.col("r.therapeutic_class").alias("class"), F.col("r.avg_price").alias("price"))
+    releases = prices.select("sheet_date").where(F.col("sheet_date").isNotNull()).distinct()
+    order = Window.orderBy("sheet_date")  # one row per release
+    following = releases.withColumn("next_date", F.lead("sheet_date").over(order)).where("next_date is not null")
+    before = priced.join(following, "sheet_date").select("ggrem_code", F.col("next_date").alias("sheet_date"), F.col("price").alias("old_price"))
+    links = priced.join(before, ["ggrem_code", "sheet_date"]).groupBy(F.col("class").alias("link_class"), F.col("sheet_date").alias("link_date")).agg(
+        F.count(F.lit(1)).alias("matched"), F.avg(F.log(F.col("price") / F.col("old_price"))).alias("log_link")
+    )
+    dates = releases.select(F.array_sort(F.collect_list("sheet_date"))).scalar()
+    grid = prices.select("therapeutic_class").distinct().select("therapeutic_class", F.explode(dates).alias("sheet_date"))
+    linked = grid.join(links, F.col("therapeutic_class").eqNullSafe(F.col("link_class")) & (F.col("sheet_date") == F.col("link_date")), "left")
+    so_far = Window.partitionBy("therapeutic_class").orderBy("sheet_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return linked.select("therapeutic_class", "sheet_date", F.coalesce("matched", F.lit(0)).alias("matched"),
+                         (100 * F.exp(F.sum(F.coalesce("log_link", F.lit(0.0))).over(so_far))).alias("index"))
+
+
 LATEST_COLUMNS = ["sheet_date", "src_file", "src_row", "ean", "product", "presentation", "pmc_17", "avg_price"]
 
 
@@ -118,6 +142,21 @@ SELECT rel.sheet_date, coalesce(CASE WHEN rel.prev_date IS NULL THEN 0 ELSE l.ma
     OVER (ORDER BY rel.sheet_date)) AS index
 FROM rel LEFT JOIN l USING (sheet_date)"""
 
+CHAINED_PRICE_INDEX_BY_CLASS_SQL = f"""WITH {_q.PRICE_LIST_CTE}, r AS (
+  SELECT ggrem_code, sheet_date, avg_price, therapeutic_class, row_number() OVER (PARTITION BY ggrem_code, sheet_date
+    ORDER BY src_file DESC, src_row DESC) AS rn
+  FROM price_list_mean WHERE ggrem_code IS NOT NULL
+), p AS (SELECT * FROM r WHERE rn = 1 AND avg_price > 0), rel AS (
+  SELECT sheet_date, lag(sheet_date) OVER (ORDER BY sheet_date) AS prev_date FROM (SELECT DISTINCT sheet_date FROM price_sheet)
+), l AS (
+  SELECT c.therapeutic_class, c.sheet_date, count(*) AS matched, avg(ln(c.avg_price / q.avg_price)) AS lg
+  FROM rel JOIN p c ON c.sheet_date = rel.sheet_date JOIN p q ON q.ggrem_code = c.ggrem_code AND q.sheet_date = rel.prev_date GROUP BY ALL
+)
+SELECT k.therapeutic_class, rel.sheet_date, coalesce(l.matched, 0) AS matched,
+  100 * exp(sum(coalesce(l.lg, 0)) OVER (PARTITION BY k.therapeutic_class ORDER BY rel.sheet_date)) AS index
+FROM (SELECT DISTINCT therapeutic_class FROM price_list) k CROSS JOIN rel
+LEFT JOIN l ON l.therapeutic_class IS NOT DISTINCT FROM k.therapeutic_class AND l.sheet_date = rel.sheet_date"""
+
 LATEST_PRODUCT_PRICES_SQL = f"""WITH {_q.PRICE_LIST_CTE}, r AS (
   SELECT *, row_number() OVER (PARTITION BY ggrem_code ORDER BY sheet_date DESC, src_file DESC, src_row DESC) AS rn,
     count(*) OVER (PARTITION BY ggrem_code) AS listings

@@ -409,15 +409,17 @@ def arrival_rate_by_hour(orders: DataFrame, max_days: int = 2) -> DataFrame:
     )
 
 
-def distinct_buyers_per_product_approx(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buyers per (barcode, month) with HyperLogLog++.
+def distinct_buyers_per_product_approx(orders: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimated distinct buyers per (barcode, month), within about one percent.
 
-    Barcodes are stripped and buyers reduced to their digits. Repeated lines
-    cannot change a distinct count, so the feed is not deduplicated first.
+    The sketches hold 2**`precision` cells at most and stay small while a group
+    has few buyers, as most have. Barcodes are stripped and buyers reduced to
+    their digits. Repeated lines cannot change a distinct count, so the feed is
+    not deduplicated first.
     """
     lines = orders.where(F.col("ean").isNotNull() & F.col("cnpj").isNotNull() & F.col("order_date").isNotNull())
     return lines.groupBy(strip_spaces(F.col("ean")).alias("ean"), _month().alias("month")).agg(
-        F.approx_count_distinct(tax_id_digits(F.col("cnpj")), rsd).cast("double").alias("buyers")
+        F.hll_sketch_estimate(F.hll_sketch_agg(tax_id_digits(F.col("cnpj")), precision)).cast("double").alias("buyers")
     )
 
 

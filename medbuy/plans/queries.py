@@ -322,7 +322,8 @@ def order_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Write the valid lines and the others as tables under the checkpoint folder; the others' reasons."""
     tables = work_dir(spark, "validated-orders")
     quality.write_validated_lines(src.orders(spark, folder), tables)
-    return spark.read.parquet(tables).where("not valid").select("seq", "reasons")
+    checked = spark.read.schema("seq bigint, reasons array<string>, valid string").parquet(tables)
+    return checked.where("valid = 'false'").select("seq", "reasons")
 
 
 def tax_id_masking(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,6 +338,10 @@ def chained_price_index(spark: SparkSession, folder: str) -> DataFrame:
     return history.chained_price_index(cat.price_list(src.sheet(spark, folder)))
 
 
+def chained_price_index_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    return history.chained_price_index_by_class(cat.price_list(src.sheet(spark, folder)))
+
+
 def latest_product_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The current price table, built by one upsert of every release into a new table."""
     base = work_dir(spark, "latest-prices")

@@ -40,9 +40,25 @@ def rows_of_spark(df):
     return [tuple(_norm(v) if v is not None else None for v in r) for r in df.collect()]
 
 
+KINDS = {"BIGINT": "integer", "INTEGER": "integer", "HUGEINT": "integer", "SMALLINT": "integer", "DOUBLE": "number", "FLOAT": "number", "VARCHAR": "string",
+         "DATE": "date", "TIMESTAMP": "timestamp", "BOOLEAN": "boolean"}
+SPARK_KINDS = {"bigint": "integer", "int": "integer", "double": "number", "timestamp_ntz": "timestamp"}
+
+
+def kind_of_duck(type_) -> str:
+    """Integers of all widths are one kind, and so are floating and decimal numbers."""
+    name = str(type_)
+    return "array" if name.endswith("[]") else "number" if name.startswith("DECIMAL") else KINDS.get(name, name)
+
+
+def kind_of_spark(type_) -> str:
+    name = type_.simpleString()
+    return "array" if name.startswith("array") else SPARK_KINDS.get(name, name)
+
+
 def rows_of_duck(con, sql):
     rel = con.sql(sql)
-    cols = rel.columns
+    cols = list(zip(rel.columns, map(kind_of_duck, rel.types)))
     return cols, [tuple(_norm(v) if v is not None else None for v in r) for r in rel.fetchall()]
 
 
@@ -55,9 +71,10 @@ def _close(a, b):
 
 
 def assert_same(df, con, sql, ordered: bool = False):
-    """Same columns (names and order) and the same rows as a multiset (or in order)."""
+    """Same columns (names, order and kinds of types) and the same rows as a multiset (or in order)."""
     cols, expected = rows_of_duck(con, sql)
-    assert list(df.columns) == list(cols), f"columns differ: {df.columns} vs {cols}"
+    own = [(f.name, kind_of_spark(f.dataType)) for f in df.schema.fields]
+    assert own == cols, f"columns differ: {own} vs {cols}"
     got = rows_of_spark(df)
     assert len(got) == len(expected), f"row counts differ: spark {len(got)} vs reference {len(expected)}"
     if not ordered:

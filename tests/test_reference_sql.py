@@ -49,6 +49,7 @@ CASES.update({
     "status_normalization": (q.status_normalization, reports.STATUS_NORMALIZATION_SQL),
     "tax_id_masking": (q.tax_id_masking, quality.TAX_ID_MASKING_SQL),
     "product_price_history": (q.product_price_history, history.PRODUCT_PRICE_HISTORY_SQL),
+    "chained_price_index_by_class": (q.chained_price_index_by_class, history.CHAINED_PRICE_INDEX_BY_CLASS_SQL),
     "chained_price_index": (q.chained_price_index, history.CHAINED_PRICE_INDEX_SQL),
     "latest_product_prices": (q.latest_product_prices, history.LATEST_PRODUCT_PRICES_SQL),
     "heavy_hitter_products_approx": (q.heavy_hitter_products_approx, analytics.HEAVY_HITTER_PRODUCTS_APPROX_SQL),
