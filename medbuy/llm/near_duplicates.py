@@ -8,7 +8,7 @@ threshold; linked documents form groups. Documents with equal sets count as one
    n - 1 pairs. Each pair is confirmed on the full sets.
 3. Sets of one bucket that are still in different groups are compared with each other in blocks of
    bounded size, again on the full sets. Only links leave a block, so no link is lost to the stars.
-   A large bucket is first divided by rare shingles: similar sets have one in common among the few
+   A bucket with very many groups is first divided by rare shingles: similar sets have one in common among the few
    rarest of each, so the unlinked pages of a template, alike only in what all of them hold, never meet.
 
 Texts without words have no set and are alone. A null id counts as the largest, and rows that share
@@ -31,6 +31,7 @@ from medbuy.llm.words import text_bytes
 from medbuy.operators.graph import connected_components
 
 BLOCK = 512
+MOST_BLOCKS = 32  # beyond so many blocks outside its main group, copying sets to all blocks costs more than dividing a bucket
 _COLUMNS_AT_ONCE = 8192
 
 
@@ -164,11 +165,11 @@ def _cells(placed: DataFrame, mixed: DataFrame) -> DataFrame:
 
 
 def _block_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of blocks to compare: of each small bucket, and of the parts of each large one."""
+    """The pairs of blocks to compare: of each bucket, or of its parts if they would be very many."""
     placed = staged(members.join(groups.withColumnRenamed("node", "digest"), "digest", "left").select("key", "digest", F.coalesce("component", "digest").alias("group")), "placed-sets")
     mixed = staged(_mixed(placed), "mixed-buckets")
-    parts = staged(_divided(placed.join(mixed.where(F.col("all") > 1).select("key"), "key", "left_semi"), sets, percent), "bucket-parts")
-    return _cells(placed, mixed.where(F.col("all") == 1)).unionByName(_cells(parts, _mixed(parts)))
+    parts = staged(_divided(placed.join(mixed.where(F.col("few") > MOST_BLOCKS).select("key"), "key", "left_semi"), sets, percent), "bucket-parts")
+    return _cells(placed, mixed.where(F.col("few") <= MOST_BLOCKS)).unionByName(_cells(parts, _mixed(parts)))
 
 
 def _links_between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

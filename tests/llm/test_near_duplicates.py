@@ -38,9 +38,10 @@ def edited(rng, words, share):
     return [f"new{rng.randrange(10**6)}" if rng.random() < share else w for w in words]
 
 
-@pytest.mark.parametrize(("percent", "block"), [(80, 512), (85, 512), (80, 8)])
-def test_groups_match_all_pairs(spark, monkeypatch, percent, block):
+@pytest.mark.parametrize(("percent", "block", "most"), [(80, 512, 32), (85, 8, 32), (80, 8, 0)])
+def test_groups_match_all_pairs(spark, monkeypatch, percent, block, most):
     monkeypatch.setattr(module, "BLOCK", block)
+    monkeypatch.setattr(module, "MOST_BLOCKS", most)
     rng = random.Random(5)
     rows = []
     for size in (6, 12, 40, 150, 600):
@@ -59,6 +60,7 @@ def test_groups_match_all_pairs(spark, monkeypatch, percent, block):
 
 def test_unlinked_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
     monkeypatch.setattr(module, "BLOCK", 8)
+    monkeypatch.setattr(module, "MOST_BLOCKS", 4)
     rng = random.Random(3)
     template = prose(rng, 150)
     pages = [(i, " ".join(template + prose(rng, 50))) for i in range(120)]
