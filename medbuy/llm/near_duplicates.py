@@ -166,10 +166,14 @@ def _cells(placed: DataFrame, mixed: DataFrame) -> DataFrame:
 
 def _block_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of blocks to compare: of each bucket, or of its parts if they would be very many."""
-    placed = staged(members.join(groups.withColumnRenamed("node", "digest"), "digest", "left").select("key", "digest", F.coalesce("component", "digest").alias("group")), "placed-sets")
+    placed = members.join(groups.withColumnRenamed("node", "digest"), "digest", "left").select("key", "digest", F.coalesce("component", "digest").alias("group"))
     mixed = staged(_mixed(placed), "mixed-buckets")
-    parts = staged(_divided(placed.join(mixed.where(F.col("few") > MOST_BLOCKS).select("key"), "key", "left_semi"), sets, percent), "bucket-parts")
-    return _cells(placed, mixed.where(F.col("few") <= MOST_BLOCKS)).unionByName(_cells(parts, _mixed(parts)))
+    cells = _cells(placed, mixed.where(F.col("few") <= MOST_BLOCKS))
+    wide = mixed.where(F.col("few") > MOST_BLOCKS).select("key")
+    if wide.isEmpty():
+        return cells
+    parts = staged(_divided(placed.join(wide, "key", "left_semi"), sets, percent), "bucket-parts")
+    return cells.unionByName(_cells(parts, _mixed(parts)))
 
 
 def _links_between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
