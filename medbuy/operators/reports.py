@@ -186,10 +186,16 @@ def _top_k(df: DataFrame, k: int, order) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(w).cast("long"))
 
 
-def top_hospitals_by_spend(priced: DataFrame, k: int = 10) -> DataFrame:
-    """The k buyers with the largest spend, ties by tax id."""
+def top_hospitals_by_spend(line_sums: DataFrame, k: int = 10) -> DataFrame:
+    """The k buyers with the largest spend, ties by tax id, from `priced_line_sums`.
+
+    Spend is summed per name first: a smallest text needs sorted rows, and so
+    there are few of them.
+    """
     spend = (
-        priced.where(F.col("cnpj").isNotNull())
+        line_sums.where(F.col("cnpj").isNotNull())
+        .groupBy("cnpj", "razao_social")
+        .agg(_spend().alias("total_price"))
         .groupBy("cnpj")
         .agg(_spend().alias("spend"), F.min("razao_social").alias("razao_social"))
         .where(F.col("spend").isNotNull())
