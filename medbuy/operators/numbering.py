@@ -13,6 +13,7 @@ the numbers beyond the largest order number, in `seq` order.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from heapq import heappop, heappush
 
@@ -28,24 +29,33 @@ _PLACED = "seq long, order_no long, final_order_no long"
 
 
 def sweep(seq: np.ndarray, order_no: np.ndarray, last: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the lines that get a number up to `last`, and these numbers."""
-    by_number = np.lexsort((seq, order_no))
-    numbers, lines = order_no[by_number].tolist(), seq[by_number].tolist()
-    waiting: list[tuple[int, int]] = []
-    positions, finals = [], []
+    """Positions of the lines that get a number up to `last`, and these numbers.
+
+    Lines wait as plain ranks by `seq`, and only the lines of one number are turned
+    into Python objects at a time.
+    """
+    by_seq = np.argsort(seq, kind="stable")
+    ranked = order_no[by_seq]
+    ranks = np.argsort(ranked, kind="stable")
+    numbers, starts = np.unique(ranked[ranks], return_index=True)
+    ends = np.append(starts[1:], len(ranks))
+    waiting: list[int] = []
+    placed, finals = array("q"), array("q")
     free = i = 0
     while i < len(numbers) or waiting:
         if not waiting:
-            free = numbers[i]
-        while i < len(numbers) and numbers[i] == free:
-            heappush(waiting, (lines[i], i))
-            i += 1
+            free = int(numbers[i])
         if free > last:
             break
-        positions.append(heappop(waiting)[1])
+        if i < len(numbers) and numbers[i] == free:
+            # No more lines can be placed than numbers are left, and these are the first ones by `seq`.
+            for rank in ranks[starts[i]:min(ends[i], starts[i] + last - free + 1)].tolist():
+                heappush(waiting, rank)
+            i += 1
+        placed.append(heappop(waiting))
         finals.append(free)
         free += 1
-    return by_number[np.array(positions, np.int64)], np.array(finals, np.int64)
+    return by_seq[np.frombuffer(placed, np.int64)], np.frombuffer(finals, np.int64)
 
 
 def _placed_per_task(lines: DataFrame, last: int) -> DataFrame:
@@ -55,13 +65,14 @@ def _placed_per_task(lines: DataFrame, last: int) -> DataFrame:
         shares = [(b["seq"].to_numpy(), b["order_no"].to_numpy()) for b in batches]
         if shares:
             seq, order_no = (np.concatenate(x) for x in zip(*shares, strict=True))
+            shares.clear()
             kept, finals = sweep(seq, order_no, last)
             yield pa.RecordBatch.from_arrays([pa.array(seq[kept]), pa.array(order_no[kept]), pa.array(finals)], names=["seq", "order_no", "final_order_no"])
 
     return lines.select("seq", "order_no").mapInArrow(run, _PLACED)
 
 
-def unique_order_numbers(spark: SparkSession, orders: DataFrame, chunk_lines: int = 4_000_000) -> DataFrame:
+def unique_order_numbers(spark: SparkSession, orders: DataFrame, chunk_lines: int = 2_000_000) -> DataFrame:
     """One row per distinct line: `seq`, `order_no` and the collision-free `final_order_no`.
 
     A task sweeps about `chunk_lines` lines at a time, or twice the range of order

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
 import pytest
 
 from medbuy.functions import barcode
@@ -40,6 +43,18 @@ def test_unique_numbers_small_chunks_and_dense_collisions(spark):
     assert got == brute_force_numbers(rows)
 
 
+def test_sweep_takes_little_memory_per_line():
+    random = np.random.default_rng(0)
+    seq, order_no = random.permutation(200_000), random.integers(1000, 60_000, 200_000)
+    tracemalloc.start()
+    try:
+        numbering.sweep(seq, order_no, 60_000)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 120 * len(seq)
+
+
 def test_unique_numbers_laws(spark, small_dir):
     df = q.unique_order_numbers(spark, small_dir)
     rows = df.collect()
