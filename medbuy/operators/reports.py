@@ -68,14 +68,14 @@ def hospital_price_dispersion(priced: DataFrame) -> DataFrame:
         "spread", F.when(F.col("min_price") > 0, F.col("max_price") / F.col("min_price")))
 
 
-def spend_by_hospital(priced: DataFrame) -> DataFrame:
-    """Lines, rows, units, spend and cancelled lines per buyer tax id."""
-    return priced.groupBy("cnpj").agg(
-        F.count_distinct("seq").alias("lines"),
-        _count().alias("rows"),
+def spend_by_hospital(line_sums: DataFrame) -> DataFrame:
+    """Lines, rows, units, spend and cancelled lines per buyer tax id, from `priced_line_sums`."""
+    return line_sums.groupBy("cnpj").agg(
+        _count().alias("lines"),
+        F.sum("rows").alias("rows"),
         F.sum("quantity").alias("quantity"),
         _spend().alias("spend"),
-        F.count_distinct(F.when(F.col("status") == CANCELLED, F.col("seq"))).alias("cancelled_lines"),
+        F.count_if(F.col("status") == CANCELLED).alias("cancelled_lines"),
     )
 
 

@@ -63,3 +63,9 @@ def test_lines_of_a_much_repeated_key_are_dealt_to_several_tasks(spark):
     pairs = [(r.id, r.v) for r in rows if r.k is None]
     assert len(pairs) == len(set(pairs)) == 200 * 300
     assert len({r.task for r in rows if r.k is None}) > 1
+
+
+def test_spend_by_hospital_counts_lines_and_rows(tables):
+    got = {r.cnpj: r for r in reports.spend_by_hospital(pricing.priced_line_sums(*tables)).collect()}
+    buyer = got["00.000.000/0000-11"]
+    assert (buyer["lines"], buyer["rows"], buyer["quantity"], buyer["cancelled_lines"]) == (2, 12, 42, 1)
