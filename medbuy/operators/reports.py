@@ -79,13 +79,13 @@ def spend_by_hospital(line_sums: DataFrame) -> DataFrame:
     )
 
 
-def spend_by_product(priced: DataFrame) -> DataFrame:
-    """Lines, units, spend and mean unit price per barcode as ordered."""
-    return priced.groupBy("ean").agg(
-        F.count_distinct("seq").alias("lines"),
+def spend_by_product(line_sums: DataFrame) -> DataFrame:
+    """Lines, units, spend and mean unit price per barcode as ordered, from `priced_line_sums`."""
+    return line_sums.groupBy("ean").agg(
+        _count().alias("lines"),
         F.sum("quantity").alias("quantity"),
         _spend().alias("spend"),
-        F.avg("unit_price").alias("avg_unit_price"),
+        F.try_divide(F.sum("unit_price"), F.sum("priced_rows")).alias("avg_unit_price"),
     )
 
 

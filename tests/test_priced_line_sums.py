@@ -69,3 +69,10 @@ def test_spend_by_hospital_counts_lines_and_rows(tables):
     got = {r.cnpj: r for r in reports.spend_by_hospital(pricing.priced_line_sums(*tables)).collect()}
     buyer = got["00.000.000/0000-11"]
     assert (buyer["lines"], buyer["rows"], buyer["quantity"], buyer["cancelled_lines"]) == (2, 12, 42, 1)
+
+
+def test_spend_by_product_averages_over_rows(tables):
+    got = {r.ean: r for r in reports.spend_by_product(pricing.priced_line_sums(*tables)).collect()}
+    assert (got[None]["lines"], got[None]["quantity"]) == (2, 42)
+    assert got[None]["avg_unit_price"] == pytest.approx(15 * (1.22 + 1.175) / 2 * 1.06)
+    assert got["B"]["avg_unit_price"] is None
