@@ -103,17 +103,24 @@ def spend_by_therapeutic_class(priced: DataFrame, catalog: DataFrame) -> DataFra
     )
 
 
-def spend_by_laboratory(priced: DataFrame, catalog: DataFrame, labs: DataFrame) -> DataFrame:
+def spend_by_laboratory(line_sums: DataFrame, catalog: DataFrame, labs: DataFrame) -> DataFrame:
     """Spend per manufacturer of the ordered barcode, named from the laboratory registry.
 
-    `labs` is the unmasked laboratory registry. Only rows with a total count;
-    a row counts once for each distinct maker of its barcode.
+    `line_sums` comes from `priced_line_sums` and `labs` is the unmasked
+    laboratory registry. Only rows with a total count; a row counts once for
+    each distinct maker of its barcode. Lines are summed per barcode before
+    they meet its makers.
     """
     makers = catalog.select(F.col("ean").alias("c_ean"), "cnpj_digits").distinct()
-    rows = priced.where(F.col("total_price").isNotNull())
+    # A cancelled line's rows all have a total, even those without a price.
+    counted = F.when(F.col("status") == CANCELLED, F.col("rows")).otherwise(F.col("priced_rows"))
+    rows = line_sums.where(F.col("total_price").isNotNull()).groupBy("ean").agg(
+        _count().alias("lines"), F.sum(F.col("ordered") * counted).alias("quantity"),
+        _spend().alias("total_price"),
+    )
     joined = rows.join(makers, rows.ean == makers.c_ean, "inner")
     per_maker = joined.groupBy("cnpj_digits").agg(
-        F.count_distinct("seq").alias("lines"),
+        F.sum("lines").alias("lines"),
         F.sum("quantity").alias("quantity"),
         F.sum("total_price").alias("spend"),
     )

@@ -76,3 +76,10 @@ def test_spend_by_product_averages_over_rows(tables):
     assert (got[None]["lines"], got[None]["quantity"]) == (2, 42)
     assert got[None]["avg_unit_price"] == pytest.approx(15 * (1.22 + 1.175) / 2 * 1.06)
     assert got["B"]["avg_unit_price"] is None
+
+
+def test_spend_by_laboratory_counts_rows_with_a_total(spark, tables):
+    labs = spark.createDataFrame([("m1", "Maker")], "cnpj string, razao_social string")
+    got = {r.cnpj_digits: r for r in reports.spend_by_laboratory(pricing.priced_line_sums(*tables), tables[2], labs).collect()}
+    assert {k: (r["laboratory"], r["lines"], r["quantity"]) for k, r in got.items()} == {"m1": ("Maker", 1, 2), "m2": (None, 1, 2)}
+    assert got["m1"]["spend"] == pytest.approx(12 * 1.06)
