@@ -114,3 +114,14 @@ def test_latest_prices_incremental_matches_batch(spark, small_dir, odd_dir, whic
     releases.merge_release(spark, prices.where(F.col("sheet_date") == last), f"{base}/cur", f"{base}/lst", 8)
     assert_same(releases.read_current(spark, f"{base}/cur"), duck(folder), history.LATEST_PRODUCT_PRICES_SQL)
     assert_same(q.latest_product_prices(spark, folder), duck(folder), history.LATEST_PRODUCT_PRICES_SQL)
+
+
+def test_hospital_features_take_one_pass_over_the_feed(spark):
+    rows = [(1, "11", "a", 5, "Contrato", "Aceito"), (2, "11", "a", None, "Spot", "Cancelado"), (3, "11", None, 1, "Spot", "Aceito"), (4, "22", "b", 2, "Spot", "Aceito")]
+    lines = spark.createDataFrame(rows, "seq long, cnpj string, ean string, quantity long, strategy string, status string")
+    features = models.hospital_features(lines)
+    got = {r.cnpj[-2:]: r for r in features.collect()}
+    one = got["11"]
+    assert (one["lines"], one.units, one.products_per_line, one.top_product_share) == (3, 6, 2 / 3, 2 / 3)
+    assert (one.contract_share, one.cancel_rate, got["22"].cancel_rate) == (1 / 3, 1 / 3, 0.0)
+    assert "Join" not in features._jdf.queryExecution().optimizedPlan().toString()
