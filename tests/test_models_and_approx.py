@@ -125,3 +125,8 @@ def test_hospital_features_take_one_pass_over_the_feed(spark):
     assert (one["lines"], one.units, one.products_per_line, one.top_product_share) == (3, 6, 2 / 3, 2 / 3)
     assert (one.contract_share, one.cancel_rate, got["22"].cancel_rate) == (1 / 3, 1 / 3, 0.0)
     assert "Join" not in features._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_risk_scores_read_stored_features(spark, small_dir):
+    scores = q.cancellation_risk_model(spark, small_dir)
+    assert "Join" not in scores._jdf.queryExecution().optimizedPlan().toString()
