@@ -1,8 +1,9 @@
 """The cleaned order feed kept as a table split by order month.
 
-Loading a batch rewrites only the months it touches: their stored lines are
-read, merged with the batch and deduplicated by `seq`. A reader can read one
-month alone, and any batching of the feed ends in the same table.
+Loading a batch renews only the months it touches: lines whose `seq` they don't
+hold yet are added, and stored lines are not written again. So a load costs as
+much as its own lines, but for a look at the stored `seq` values. A reader can read
+one month alone, and any batching of the feed ends in the same table.
 """
 
 from __future__ import annotations
@@ -11,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medbuy.schemas import PURCHASE_ORDERS
-from medbuy.storage import ensure_checkpoint_dir
-from medbuy.streaming.tables import parts_of, read_parts, read_table, replace_parts
+from medbuy.streaming.tables import extend_parts, parts_of, read_parts, read_table
 
 MONTH = "order_month"
 
@@ -24,13 +24,11 @@ def read_monthly(spark: SparkSession, path: str) -> DataFrame:
 
 def load_orders_batch(spark: SparkSession, batch: DataFrame, path: str) -> None:
     """Merge a batch of feed lines into the month-partitioned table at `path`."""
-    ensure_checkpoint_dir(spark)
-    new = batch.dropDuplicates(["seq"]).withColumn(MONTH, F.trunc("order_date", "month")).checkpoint()
-    months = parts_of(new, MONTH)
+    lines = batch.withColumn(MONTH, F.trunc("order_date", "month"))
+    months = parts_of(lines, MONTH)
     if not months:
         return
-    current = read_parts(spark, path, months, MONTH)
-    if current is not None:
-        current = current.withColumn(MONTH, F.col(MONTH).cast("date"))
-        new = current.unionByName(new).dropDuplicates(["seq"])
-    replace_parts(spark, new, path, MONTH)
+    new, stored = lines.dropDuplicates(["seq"]), read_parts(spark, path, months, MONTH)
+    if stored is not None:
+        new = new.join(stored.select("seq"), "seq", "left_anti")
+    extend_parts(spark, new, path, MONTH)

@@ -10,6 +10,7 @@ from medbuy.operators.pricing import unit_price
 from medbuy.plans import batch
 from medbuy.plans import inputs as src
 from medbuy.plans import queries as q
+from medbuy.schemas import PURCHASE_ORDERS
 from medbuy.storage import read_entries, work_dir
 from medbuy.streaming import addresses, monthly, priced, tables
 
@@ -58,6 +59,19 @@ def test_monthly_table_equals_the_distinct_feed(spark, odd_dir):
     assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()
 
 
+def test_monthly_loads_write_each_line_once(spark):
+    path = work_dir(spark, "monthly-once-test")
+    days = F.expr("if(id % 7 = 0, null, date_add(date'2023-01-01', cast(id % 90 as int)))")
+    feed = spark.range(300).select("id", days.alias("order_date")).select(
+        *[F.col("order_date") if f.name == "order_date" else F.col("id").cast(f.dataType).alias(f.name) if f.name in ("seq", "order_no", "quantity")
+          else F.lit(None).cast(f.dataType).alias(f.name) for f in PURCHASE_ORDERS.fields])
+    for first in (0, 100, 50, 200):  # the third load brings only lines that are stored already
+        monthly.load_orders_batch(spark, feed.where(F.col("seq").between(first, first + 99)), path)
+    assert spark.read.parquet(f"{path}/data").count() == 300
+    stored = monthly.read_monthly(spark, path).drop("order_month")
+    assert stored.exceptAll(feed).isEmpty() and feed.exceptAll(stored).isEmpty()
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_address_history_merged_year_by_year(spark, small_dir, odd_dir, which):
     listings = src.establishments(spark, small_dir if which == "small" else odd_dir)
