@@ -13,6 +13,7 @@ from medbuy.plans import queries as q
 from medbuy.schemas import PURCHASE_ORDERS
 from medbuy.storage import read_entries, work_dir
 from medbuy.streaming import addresses, monthly, priced, tables
+from medbuy.streaming import feed as order_feed
 
 
 def rows(spark, path):
@@ -119,3 +120,13 @@ def test_status_matches_only_the_same_letters(spark):
 def test_repeats_take_one_shuffle(spark, small_dir):
     plan = ords.repeated_orders(src.orders(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and plan.count(" Sort [") == 1
+
+
+def test_spend_totals_do_not_build_the_pairs_of_a_line(spark):
+    # Made-up rows: four billion pairs of a registry tuple and a catalog row, all without a key.
+    lines = spark.range(1000).selectExpr("id seq", "string(null) cnpj", "string(null) ean", "'Aceito' status", "2L quantity", "date'2023-05-01' order_date", "'Spot' strategy")
+    hospitals = spark.range(2000).selectExpr("string(null) cnpj", "'H' razao_social", "'SP' sigla_uf", "'elsewhere' regiao")
+    catalog = spark.range(2000).selectExpr("string(null) ean", "10.0D avg_price")
+    row = order_feed.hospital_spend_totals(lines, hospitals, catalog).first()
+    assert (row.cnpj, row["lines"], row.quantity) == (None, 4_000_000_000, 8_000_000_000)
+    assert row.spend == pytest.approx(8_000_000_000 * 11.0)
