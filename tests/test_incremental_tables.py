@@ -12,7 +12,7 @@ from medbuy.plans import inputs as src
 from medbuy.plans import queries as q
 from medbuy.schemas import PURCHASE_ORDERS
 from medbuy.storage import read_entries, work_dir
-from medbuy.streaming import addresses, monthly, priced, tables
+from medbuy.streaming import addresses, corrections, monthly, priced, tables
 from medbuy.streaming import feed as order_feed
 
 
@@ -130,3 +130,15 @@ def test_spend_totals_do_not_build_the_pairs_of_a_line(spark):
     row = order_feed.hospital_spend_totals(lines, hospitals, catalog).first()
     assert (row.cnpj, row["lines"], row.quantity) == (None, 4_000_000_000, 8_000_000_000)
     assert row.spend == pytest.approx(8_000_000_000 * 11.0)
+
+
+def test_late_release_moves_no_stored_line(spark, small_dir, monkeypatch):
+    plans, replace = [], corrections.replace_parts
+
+    def kept_plan(spark, rows, path, column):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        replace(spark, rows, path, column)
+
+    monkeypatch.setattr(corrections, "replace_parts", kept_plan)
+    assert q.late_release_corrections(spark, small_dir).count() > 0
+    assert "LeftAnti" not in plans[-1] and "strategy=broadcast" in plans[-1]
