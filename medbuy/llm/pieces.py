@@ -30,7 +30,8 @@ class PieceEncoder:
 
     def _forget(self) -> None:
         self.keys, self.entries = np.zeros(_SLOTS, np.uint64), np.zeros(_SLOTS, np.int32)
-        self.known: dict[int, int] = {}  # every piece by hash; `keys` and `entries` hold the latest piece of each slot
+        # Every piece's hash, ascending, and its entry; `keys` and `entries` hold the latest piece of each slot.
+        self.hashes, self.owners = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.ids, self.used = np.zeros(1 << 20, np.int32), 0
         self.begins, self.counts, self.pieces = np.zeros(1 << 18, np.int64), np.zeros(1 << 18, np.int64), 0
 
@@ -54,13 +55,18 @@ class PieceEncoder:
         new = np.flatnonzero(self.keys[slot] != hashes)
         if len(new):
             names, first, which = np.unique(hashes[new], return_index=True, return_inverse=True)
-            own = np.array([self.known.get(name, -1) for name in names.tolist()])
+            place = np.searchsorted(self.hashes, names)
+            own = np.full(len(names), -1, np.int32)
+            inside = np.flatnonzero(place < len(self.hashes))
+            seen = inside[self.hashes[place[inside]] == names[inside]]
+            own[seen] = self.owners[place[seen]]
             unseen = np.flatnonzero(own < 0)
             if len(unseen):
                 text, at = words.data.tobytes(), new[first[unseen]]
                 ids = self._encode([text[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)])
                 own[unseen] = self.pieces + np.arange(len(ids))
-                self.known.update(zip(names[unseen].tolist(), own[unseen].tolist(), strict=True))
+                self.hashes = np.insert(self.hashes, place[unseen], names[unseen])
+                self.owners = np.insert(self.owners, place[unseen], own[unseen])
                 self._add([len(x) for x in ids], np.array([i for x in ids for i in x], np.int32))
             entry[new] = own[which]
             taken = (names >> np.uint64(44)).astype(np.int64)
