@@ -83,3 +83,10 @@ def test_spend_by_laboratory_counts_rows_with_a_total(spark, tables):
     got = {r.cnpj_digits: r for r in reports.spend_by_laboratory(pricing.priced_line_sums(*tables), tables[2], labs).collect()}
     assert {k: (r["laboratory"], r["lines"], r["quantity"]) for k, r in got.items()} == {"m1": ("Maker", 1, 2), "m2": (None, 1, 2)}
     assert got["m1"]["spend"] == pytest.approx(12 * 1.06)
+
+
+def test_what_the_rows_of_a_line_share_is_computed_before_the_catalog_join(tables):
+    plan = pricing.priced_orders(*tables)._jdf.queryExecution().optimizedPlan().toString()
+    rows, lines = plan.split("Join", 1)
+    assert "regexp_replace" in lines and "regexp_replace" not in rows
+    assert "map" not in rows.lower()
