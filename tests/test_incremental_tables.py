@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from medbuy.functions.text import canonical_status
 from medbuy.operators import orders as ords
-from medbuy.operators import registry
+from medbuy.operators import pricing, registry
 from medbuy.operators.pricing import unit_price
 from medbuy.plans import batch
 from medbuy.plans import inputs as src
@@ -97,6 +97,19 @@ def test_priced_batches_are_only_appended(spark, small_dir):
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
 
 
+def test_priced_batches_store_a_line_once_for_all_its_catalog_rows(spark):
+    # Made-up rows: ten lines and 50 catalog rows, all without a barcode; one catalog row has no price.
+    lines = spark.range(10).selectExpr("id seq", "7L order_no", "string(null) cnpj", "string(null) ean", "'Aceito' status",
+                                       "2L quantity", "date'2023-05-01' order_date", "'Spot' strategy")
+    hospitals = spark.createDataFrame([], "cnpj string, razao_social string, sigla_uf string, regiao string")
+    catalog = spark.range(50).selectExpr("string(null) ean", "if(id = 0, null, double(id)) avg_price")
+    path = work_dir(spark, "priced-once-test")
+    priced.append_priced(spark, lines, 0, hospitals, catalog, path)
+    assert spark.read.parquet(f"{path}/data").count() == 10
+    got, expected = priced.read_priced(spark, path), pricing.priced_orders(lines, hospitals, catalog)
+    assert got.count() == 500 and got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
 def test_strict_run_writes_only_clean_input(spark, small_dir):
     out = work_dir(spark, "strict-test")
     got = {r["check"]: r for r in batch.strict_procurement_run(spark, small_dir, out).collect()}
