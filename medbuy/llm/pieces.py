@@ -7,6 +7,7 @@ pieces seen so far makes encoding several times faster than encoding every text
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,8 @@ class PieceEncoder:
     """Encodes text columns with one tokenizer; `spaces` says whether white space has tokens."""
 
     def __init__(self, tokenizer_json: str, spaces: bool, lower: bool):
+        # A task has one core; each thread of the library would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.spaces, self.lower = spaces, lower

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from medbuy.llm.texts import Adam, map_texts, sigmoid
+from medbuy.llm.texts import Adam, each_batch, map_texts, sigmoid
 from medbuy.llm.words import text_bytes
 
 WIDTH, CHUNK, FILTERS = 6, 256, 16
@@ -137,8 +138,7 @@ def good_documents(docs: DataFrame, network: ByteNetwork, least: float, text_col
     """The rows of `docs` whose text scores at least `least`, with all their columns."""
     at = docs.columns.index(text_column)
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(network.score(batch.column(at)) >= least))
+    def choose(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.filter(pa.array(network.score(batch.column(at)) >= least))
 
-    return docs.mapInArrow(choose, docs.schema)
+    return docs.mapInArrow(partial(each_batch, choose), docs.schema)

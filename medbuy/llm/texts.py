@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,18 +35,26 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def each_batch(answer: Callable[[pa.RecordBatch], pa.RecordBatch], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`answer` of every batch of a task.
+
+    Python workers outlive their tasks, so memory that Arrow no longer uses then goes back to the system.
+    """
+    yield from map(answer, batches)
+    pa.default_memory_pool().release_unused()
+
+
 def map_texts(docs: DataFrame, id_column: str, text_column: str, schema: str,
               compute: Callable[[pa.Array, pa.Array], list]) -> DataFrame:
     """Apply `compute(ids, texts)`, which returns the output columns, to every Arrow batch."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = compute(batch.column(0), batch.column(1))
-            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=names)
+    def answer(batch: pa.RecordBatch) -> pa.RecordBatch:
+        columns = compute(batch.column(0), batch.column(1))
+        return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=names)
 
     chosen = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     names = [part.split()[0] for part in schema.split(",")]
-    return chosen.mapInArrow(run, schema)
+    return chosen.mapInArrow(partial(each_batch, answer), schema)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: int, learn: Callable) -> tuple[pa.Array, np.ndarray]:
